@@ -278,7 +278,7 @@ def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     features = idf.transform(tf)
     lr = tm.logistic_regression().fit(features.filter(F.col("part") == "train"))
     scored = lr.transform(features)
-    return scored.select("line_id", "part", "label", sc.PROBABILITY.alias("probability"), "prediction")
+    return scored.select("line_id", "part", "label", sc.probability_of_positive().alias("probability"), "prediction")
 
 
 # ---------------------------------------------------------------- scoring

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from postguard.functions import text as tx
 from postguard.operators import posts as po
 
-# The model's outputs that callers need; the intermediate columns stay unused
-# and are pruned from the plan.
-PROBABILITY = vector_to_array("probability").getItem(1)
+
+def probability_of_positive(col: str = "probability"):
+    """The model's probability of class 1.0, taken from its probability vector."""
+    return vector_to_array(col).getItem(1)
 
 
 def predict(model: PipelineModel, rows: DataFrame, text_col: str = "text") -> DataFrame:
@@ -27,7 +28,7 @@ def predict(model: PipelineModel, rows: DataFrame, text_col: str = "text") -> Da
     prepared = rows.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
     scored = model.transform(prepared)
     return scored.select(*keep, *(["text"] if text_col == "text" else []),
-                         PROBABILITY.alias("probability"), "prediction")
+                         probability_of_positive().alias("probability"), "prediction")
 
 
 def classify_posts(

@@ -9,14 +9,13 @@ how the data happens to be partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,47 +151,73 @@ class TuningResult:
         )
 
 
+def _fold_rmse(model, valid: DataFrame) -> float:
+    scored = model.transform(valid)
+    err = F.pow(F.col("prediction") - F.col("label"), 2)
+    return float(scored.agg(F.sqrt(F.avg(err))).first()[0])
+
+
+def _fit_and_score(p: GridPoint, train: DataFrame, valid: DataFrame) -> float:
+    lr = logistic_regression(p.reg_param, p.elastic_net_param)
+    return _fold_rmse(lr.fit(train), valid)
+
+
 def cross_validate(
     rows: DataFrame,
     stop_words: Sequence[str],
     fold_col: str = "fold",
     points: Sequence[GridPoint] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     min_doc_freq: int = MIN_DOC_FREQ,
+    num_folds: int = NUM_FOLDS,
 ) -> TuningResult:
     """Score every grid point by mean RMSE over the folds in ``fold_col``, refit the best.
 
-    Word split and stop-word removal are the same for every point, so they run
-    once and their output is persisted for all fits; hashing, IDF and the
-    regression are fitted per point and fold, with IDF fitted on the training
-    folds only. The lowest mean RMSE wins, the earliest point on a tie, and is
-    refitted on all ``rows``.
+    For fold f every point is fitted on the other folds and scored on fold f;
+    the inverse document frequencies come from the training folds only. Word
+    split and stop-word removal do not depend on the grid, so they run once.
+    Hashing and IDF depend only on the feature width, so for each fold and
+    width the features are built once, persisted, and shared by all the
+    regression settings of that width; the fits of a fold run in parallel
+    threads, and only one fold's features are held at a time. The lowest mean RMSE wins,
+    the earliest point on a tie, and is refitted on all ``rows``.
     """
     points = list(points) if points is not None else grid_points()
     prepared = filtered_words(rows.select("text", "label", fold_col), stop_words)
     prepared = prepared.select("filtered", "label", F.col(fold_col).cast("int").alias("fold"))
     prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    rmse: dict[tuple[int, int], float] = {}
     try:
-        hasher = term_hasher()
-        lr = logistic_regression()
-        inner = Pipeline(stages=[hasher, idf_stage(min_doc_freq), lr])
-        maps = [
-            {hasher.numFeatures: p.num_features, lr.regParam: p.reg_param,
-             lr.elasticNetParam: p.elastic_net_param}
-            for p in points
-        ]
-        cv = CrossValidator(
-            estimator=inner, estimatorParamMaps=maps,
-            evaluator=RegressionEvaluator(metricName="rmse", labelCol="label",
-                                          predictionCol="prediction"),
-            foldCol="fold", numFolds=NUM_FOLDS, parallelism=parallelism,
-        )
-        cv_model = cv.fit(prepared)
         train_rows = prepared.count()
+        widths = sorted({p.num_features for p in points})
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for fold in range(num_folds):
+                held = []
+                futures = []
+                for width in widths:
+                    tf = term_hasher(width).transform(prepared)
+                    idf = idf_stage(min_doc_freq).fit(tf.filter(F.col("fold") != fold))
+                    feats = idf.transform(tf).select("features", "label", "fold")
+                    feats.persist(StorageLevel.MEMORY_AND_DISK)
+                    held.append(feats)
+                    train = feats.filter(F.col("fold") != fold)
+                    valid = feats.filter(F.col("fold") == fold)
+                    for p in points:
+                        if p.num_features == width:
+                            futures.append((p, pool.submit(_fit_and_score, p, train, valid)))
+                try:
+                    for p, fut in futures:
+                        rmse[(p.grid_index, fold)] = fut.result()
+                finally:
+                    for feats in held:
+                        feats.unpersist()
+        scores = [sum(rmse[(p.grid_index, f)] for f in range(num_folds)) / num_folds for p in points]
+        best = points[min(range(len(points)), key=lambda i: (scores[i], i))]
+        fitted = Pipeline(stages=[
+            term_hasher(best.num_features), idf_stage(min_doc_freq),
+            logistic_regression(best.reg_param, best.elastic_net_param),
+        ]).fit(prepared)
     finally:
         prepared.unpersist()
-    scores = list(cv_model.avgMetrics)
-    best_at = min(range(len(scores)), key=lambda i: (scores[i], i))
-    fitted = cv_model.bestModel.stages
-    model = PipelineModel(stages=[word_splitter(), stop_word_remover(stop_words), *fitted])
-    return TuningResult(points, scores, points[best_at], model, train_rows)
+    model = PipelineModel(stages=[word_splitter(), stop_word_remover(stop_words), *fitted.stages])
+    return TuningResult(points, scores, best, model, train_rows)

@@ -37,7 +37,7 @@ def train_abuse_classifier(
     model_path: str,
     work_folder: str,
     points: Sequence[tm.GridPoint] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Train, tune, save and evaluate the classifier from raw corpus lines.
 

@@ -189,19 +189,3 @@ SELECT post_id, list_sort(list_distinct(list(class))) AS classes,
        arg_min(class, annotated_at) AS first_class, arg_max(class, annotated_at) AS last_class
 FROM a GROUP BY post_id HAVING count(DISTINCT class) >= 2
 """
-
-_WINDOW_START = "to_timestamp(floor(epoch_us(arrived_at) / 60000000) * 60)"
-
-ARRIVAL_WINDOW_TAG = f"""
-SELECT post_id, arrived_at, {_WINDOW_START} AS window_start,
-       {_WINDOW_START} + INTERVAL 60 SECOND AS window_end
-FROM post_stream
-"""
-
-POST_STREAM_SOURCE = "SELECT * FROM post_stream"
-
-STREAM_STOP_AFTER_BATCHES = f"""
-WITH w AS (SELECT post_id, {_WINDOW_START} AS window_start FROM post_stream)
-SELECT post_id, window_start FROM w
-WHERE window_start IN (SELECT DISTINCT window_start FROM w ORDER BY window_start LIMIT 3)
-"""

@@ -1,0 +1,136 @@
+"""Posts per window of writing time on a live feed, with a watermark kept per arrival second.
+
+Spark's built-in watermark moves only between micro-batches, so how late a
+row may be depends on how the feed was cut into batches: a backlog read in
+large batches keeps rows that a 60-second trigger would have dropped. This
+job applies the watermark row by row instead. A row is counted unless its
+window ended at least ``lateness`` before the largest writing time among the
+rows that arrived in an earlier arrival second, at least 60 seconds before it,
+or in an earlier batch. Rows are thus never dropped for rows that arrived
+after them, and always dropped once rows that arrived a trigger interval
+earlier are far enough ahead.
+
+State is one small table per batch id: the still-open windows with their
+counts and the largest writing time so far. A window is emitted once, into
+its batch's own output folder, when the largest writing time passes its end by
+``lateness``, and leaves the state then, so state stays bounded by the
+lateness. Replaying a batch rereads the previous batch's state and replaces
+its own output and state, so a restart neither loses nor repeats a window.
+
+Inside a batch, the running maximum is taken over a table with one row per
+second of the batch's arrival span, whose size depends on the batch's time
+span and never on its row count; it is broadcast only below a checked size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from postguard.streaming.runner import run_batches
+from postguard.streaming.sinks import batch_folder
+
+MICROS = 1_000_000
+WINDOW_SECONDS = 60
+LATENESS_SECONDS = 600
+# Rows that arrived within this many seconds before a row never raise its watermark.
+TRIGGER_SECONDS = 60
+# Largest arrival span, in seconds, whose per-second table is broadcast (about 23 days).
+MAX_BROADCAST_SECONDS = 2_000_000
+
+
+def _previous_state(spark: SparkSession, state_root: str, batch_id: int):
+    if batch_id == 0:
+        return None, spark.createDataFrame([], "window_start bigint, posts bigint")
+    folder = batch_folder(state_root, batch_id - 1)
+    mark = spark.read.parquet(f"{folder}/mark").first()
+    return mark["max_event"], spark.read.parquet(f"{folder}/open")
+
+
+def _kept_rows(batch: DataFrame, ts: str, prior_max: int | None) -> DataFrame:
+    """Event time of the batch's rows that pass the per-arrival-second watermark."""
+    spark = batch.sparkSession
+    rows = batch.select(
+        F.unix_seconds("arrived_at").alias("second"), F.unix_micros(ts).alias("event")
+    )
+    per_second = rows.groupBy("second").agg(F.max("event").alias("top"))
+    bounds = per_second.agg(F.min("second"), F.max("second")).first()
+    low, high = int(bounds[0]), int(bounds[1])
+    seconds = spark.range(low, high + 1).withColumnRenamed("id", "second")
+    running = (
+        seconds.join(per_second, "second", "left")
+        .select(
+            (F.col("second") + TRIGGER_SECONDS).alias("key"),
+            F.max("top").over(
+                Window.orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ).alias("ahead"),
+        )
+    )
+    if high - low + 1 <= MAX_BROADCAST_SECONDS:
+        running = F.broadcast(running)
+    prior = F.lit(prior_max).cast("bigint")
+    mark = F.greatest(prior, F.col("ahead"))
+    window_end = F.floor(F.col("event") / (WINDOW_SECONDS * MICROS)) * (WINDOW_SECONDS * MICROS) \
+        + WINDOW_SECONDS * MICROS
+    keep = mark.isNull() | (window_end > mark - F.lit(LATENESS_SECONDS * MICROS))
+    joined = rows.withColumnRenamed("second", "key").join(running, "key", "left")
+    return joined.filter(keep).select("event")
+
+
+def window_counts_by_event_time(
+    posts: DataFrame,
+    output_path: str,
+    state_path: str,
+    checkpoint: str,
+    ts: str = "created_at",
+    num_batches: int | None = None,
+    trigger: dict | None = None,
+) -> int:
+    """Run the count over the streaming DataFrame ``posts``; return the batches with input.
+
+    Emitted windows go to ``<output_path>/batch_id=<n>/``; read them with
+    :func:`read_window_counts`.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior_max, open_windows = _previous_state(spark, state_path, batch_id)
+        if batch.isEmpty():
+            new_max = prior_max
+            merged = open_windows
+        else:
+            kept = _kept_rows(batch, ts, prior_max)
+            counts = kept.groupBy(
+                (F.floor(F.col("event") / (WINDOW_SECONDS * MICROS)) * (WINDOW_SECONDS * MICROS))
+                .cast("bigint").alias("window_start")
+            ).agg(F.count(F.lit(1)).alias("posts"))
+            merged = open_windows.unionByName(counts).groupBy("window_start").agg(
+                F.sum("posts").cast("bigint").alias("posts")
+            )
+            top = batch.agg(F.max(F.unix_micros(ts))).first()[0]
+            new_max = top if prior_max is None else max(prior_max, top)
+        merged = merged.persist()
+        try:
+            if new_max is None:
+                closed_now = F.lit(False)
+            else:
+                closed_now = (F.col("window_start") + WINDOW_SECONDS * MICROS) <= F.lit(
+                    new_max - LATENESS_SECONDS * MICROS
+                )
+            merged.filter(closed_now).select(
+                F.timestamp_micros("window_start").alias("window_start"), "posts"
+            ).write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
+            folder = batch_folder(state_path, batch_id)
+            merged.filter(~closed_now).write.mode("overwrite").parquet(f"{folder}/open")
+            spark.createDataFrame([(new_max,)], "max_event bigint").coalesce(1) \
+                .write.mode("overwrite").parquet(f"{folder}/mark")
+        finally:
+            merged.unpersist()
+
+    return run_batches(posts, handle, checkpoint, num_batches, trigger, skip_empty=False)
+
+
+def read_window_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every window emitted by :func:`window_counts_by_event_time`: window_start, posts."""
+    root = output_path.rstrip("/")
+    return spark.read.option("basePath", root).parquet(f"{root}/batch_id=*").select("window_start", "posts")

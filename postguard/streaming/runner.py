@@ -29,13 +29,16 @@ def run_batches(
     trigger: dict | None = None,
     output_mode: str | None = None,
     timeout: float | None = None,
+    skip_empty: bool = True,
 ) -> int:
     """Run ``handle`` on each micro-batch of ``stream``; return the batches handled.
 
     ``num_batches`` of None runs until the input ends (available-now trigger)
     or ``timeout`` seconds pass; otherwise it must be at least 1. ``trigger``
     defaults to available-now; pass ``{"processingTime": "60 seconds"}`` for a
-    live feed.
+    live feed. With ``skip_empty`` off, ``handle`` also sees empty batches
+    (they still do not count towards ``num_batches``), which jobs that carry
+    state from one batch id to the next need.
     """
     if num_batches is not None and num_batches < 1:
         raise ValueError("num_batches must be at least 1, or None for no limit")
@@ -45,9 +48,12 @@ def run_batches(
     def guarded(batch: DataFrame, batch_id: int) -> None:
         if num_batches is not None and done["batches"] >= num_batches:
             raise BatchLimitReached(_STOP_MARK)
-        if batch.isEmpty():
+        empty = batch.isEmpty()
+        if empty and skip_empty:
             return
         handle(batch, batch_id)
+        if empty:
+            return
         done["batches"] += 1
         if num_batches is not None and done["batches"] >= num_batches:
             reached.set()

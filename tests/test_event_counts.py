@@ -1,0 +1,46 @@
+"""Watermarked event-time counts: lateness is judged per arrival second, not per batch."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from postguard.sources.tables import POST_SCHEMA
+from postguard.streaming.event_counts import read_window_counts, window_counts_by_event_time
+from postguard.streaming.source import post_stream
+
+T0 = dt.datetime(2024, 5, 1, 0, 0, 0)
+
+
+def post(pid, created_s, arrived_s):
+    return (pid, T0 + dt.timedelta(seconds=created_s), T0 + dt.timedelta(seconds=arrived_s),
+            1, None, "text", "en", None, None, [])
+
+
+def test_late_row_in_same_batch_is_dropped(spark, scratch):
+    # One landed file, so one batch. Post 2 is written 1000 s behind post 1,
+    # which arrived 100 s before it: too late. Post 3 is as far behind but
+    # arrived only 10 s after post 1, so it still counts.
+    first = [post(1, 1000, 0), post(3, 0, 10), post(2, 5, 100)]
+    # A second file moves writing time far ahead, closing the early windows.
+    second = [post(4, 3000, 2000), post(5, 3001, 2001)]
+    feed = f"{scratch}/feed"
+    spark.createDataFrame(first, POST_SCHEMA).coalesce(1).write.parquet(f"{feed}/a")
+    spark.createDataFrame(second, POST_SCHEMA).coalesce(1).write.parquet(f"{feed}/b")
+    out, state, ck = f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck"
+    batches = window_counts_by_event_time(post_stream(spark, feed), out, state, ck)
+    assert batches == 2
+    got = {(r.window_start - T0).total_seconds(): r.posts for r in read_window_counts(spark, out).collect()}
+    assert got == {0.0: 1, 960.0: 1}
+
+
+def test_restart_neither_loses_nor_repeats(spark, scratch):
+    feed = f"{scratch}/feed"
+    for k in range(4):
+        rows = [post(10 * k + i, 900 * k + i, 900 * k + i) for i in range(3)]
+        spark.createDataFrame(rows, POST_SCHEMA).coalesce(1).write.parquet(f"{feed}/part={k}")
+    out, state, ck = f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck"
+    assert window_counts_by_event_time(post_stream(spark, feed), out, state, ck, num_batches=2) == 2
+    assert window_counts_by_event_time(post_stream(spark, feed), out, state, ck) == 2
+    got = {(r.window_start - T0).total_seconds(): r.posts for r in read_window_counts(spark, out).collect()}
+    # The last window stays open: writing time never passes its end by the lateness.
+    assert got == {0.0: 3, 900.0: 3, 1800.0: 3}

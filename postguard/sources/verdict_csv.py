@@ -4,6 +4,10 @@ The writer keeps every byte of the original post: outer blanks are not
 trimmed, fields holding separators, quotes or line breaks are quoted, and a
 quote inside a field is doubled. The reader reads multi-line records with the
 same options, so a written table reads back unchanged.
+
+One case does not survive: an empty string is written as ``""`` but reads back
+as NULL, since the reader cannot tell it from a missing value. Verdict rows
+never hold one, as only non-empty posts are scored.
 """
 
 from __future__ import annotations

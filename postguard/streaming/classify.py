@@ -87,7 +87,9 @@ def classify_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = models.current()
-        verdicts = window_verdicts(model, batch, drop_last)
+        # Rebalancing by window gives about one file per window; AQE still
+        # splits a window too big for one task and packs small ones together.
+        verdicts = window_verdicts(model, batch, drop_last).hint("rebalance", "window_minute")
         (verdicts.write.mode("overwrite").partitionBy("window_minute")
          .options(**CSV_OPTIONS).csv(batch_folder(output_path, batch_id)))
         used[batch_id] = models.loaded_from

@@ -399,6 +399,11 @@ def top_flagging_accounts(spark: SparkSession, folder: str, k: int = 20) -> Data
     )
 
 
+def flag_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered, scored and flagged posts and the flag rate per posting client."""
+    return sc.flag_rates_by(_model(spark, folder), _posts(spark, folder), "source")
+
+
 def upsert_post_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed verdict table, one current row per post, merged from hourly scoring batches."""
     model = _model(spark, folder)

@@ -93,3 +93,27 @@ def verdict_table_view(table: DataFrame) -> DataFrame:
         F.col("latest.probability").alias("probability"),
         F.col("latest.result").alias("result"),
     )
+
+
+def flag_rates_by(model: PipelineModel, posts: DataFrame, key: str, drop_last: bool = True) -> DataFrame:
+    """Per value of ``key`` (NULL included): delivered rows, scored rows, flagged rows and flag rate.
+
+    One scan and one aggregate: unscorable rows are carried through the model
+    with empty text and never counted as flagged, so no join is needed and a
+    NULL key stays its own group. The aggregate is partial per task, so a hot
+    key is combined before the shuffle. ``flag_rate`` is NULL when no row was scored.
+    """
+    scorable = tx.is_scorable("text")
+    rows = posts.select(
+        key, scorable.alias("scorable"),
+        F.when(scorable, tx.clean_post("text", drop_last)).alias("clean"),
+    )
+    scored = predict(model, rows, text_col="clean")
+    flagged = F.col("scorable") & (F.col("prediction") == F.lit(1.0))
+    counts = scored.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("scorable"), 1)).alias("scored"),
+        F.count(F.when(flagged, 1)).alias("flagged"),
+    )
+    rate = F.when(F.col("scored") > 0, F.col("flagged") / F.col("scored"))
+    return counts.select(key, "rows", "scored", "flagged", rate.alias("flag_rate"))

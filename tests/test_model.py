@@ -94,3 +94,23 @@ def test_stream_verdicts_equal_batch_verdicts(spark, model, scratch):
     batch = sorted(sc.classify_posts(model, table).select("original", "result").collect())
     assert streamed == batch
     assert len(batch) == 12
+
+
+def test_flag_rates_by_source_match_brute_force(spark, model):
+    t0 = dt.datetime(2024, 3, 1, 9, 0, 0)
+    texts = ["you idiot loser here", "lovely sunny garden day", "naïve skip", None, "stupid trash talk now", ""]
+    sources = ["bot", "bot", "web", None, None, "web"]
+    posts = [
+        (i, t0, t0, i, None, texts[i % 6], "en", sources[i % 6] if i % 7 else "bot", None, [])
+        for i in range(60)
+    ]
+    table = spark.createDataFrame(posts, POST_SCHEMA)
+    got = {r.source: (r.rows, r.scored, r.flagged, r.flag_rate) for r in sc.flag_rates_by(model, table, "source").collect()}
+    verdicts = {r.post_id: r.result for r in sc.classify_posts(model, table, keep=("post_id",)).collect()}
+    expected = {}
+    for p in posts:
+        rows, scored, flagged = expected.get(p[7], (0, 0, 0))
+        flag = verdicts.get(p[0]) == "Hateful/Abusive"
+        expected[p[7]] = (rows + 1, scored + (p[0] in verdicts), flagged + flag)
+    expected = {k: (r, s, f, f / s if s else None) for k, (r, s, f) in expected.items()}
+    assert got == expected

@@ -357,21 +357,20 @@ def drop_last_verdict_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered, scored and flagged posts per hour of arrival."""
-    model = _model(spark, folder)
-    posts = _posts(spark, folder)
-    scored = sc.classify_posts(model, posts, keep=("arrived_at",)).select(
-        "arrived_at", (F.col("result") == tx.FLAGGED).alias("flagged")
-    )
-    hour = F.date_trunc("hour", "arrived_at").alias("hour_start")
-    delivered = posts.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(tx.is_scorable("text"), 1)).alias("scored"),
-    )
-    flagged = scored.groupBy(hour).agg(F.count(F.when(F.col("flagged"), 1)).alias("flagged"))
-    return delivered.join(flagged, "hour_start", "left").select(
-        "hour_start", "rows", "scored", F.coalesce("flagged", F.lit(0)).cast("bigint").alias("flagged")
-    )
+    """Delivered, scored and flagged posts per hour of arrival, in one pass over the feed."""
+    posts = _posts(spark, folder).withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+    rates = sc.flag_rates_by(_model(spark, folder), posts, "hour_start")
+    return rates.select("hour_start", "rows", "scored", "flagged")
+
+
+def flag_rate_by_written_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag rate per hour of writing time, to see when the feed drifts from the training corpus.
+
+    Every delivery counts, as in the arrival-hour summary; late deliveries land
+    in the hour their post was written.
+    """
+    posts = _posts(spark, folder).withColumn("hour_start", F.date_trunc("hour", "created_at"))
+    return sc.flag_rates_by(_model(spark, folder), posts, "hour_start")
 
 
 def top_flagging_accounts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "postguard") -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE, no UI."""
+    """A session with the settings the jobs expect: UTC, AQE, RocksDB stream state, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -17,6 +17,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Stream state (first deliveries of every post id) grows with the feed;
+        # RocksDB keeps it off the JVM heap and checkpoints only changes.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

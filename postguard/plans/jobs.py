@@ -486,22 +486,43 @@ def train_from_annotations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def evaluate_on_annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """Agreement of the saved model's verdicts with the latest crowd class, per class."""
+def _scored_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest resolved crowd class and votes of each post, with the saved model's verdict."""
     model = _model(spark, folder)
     labels = an.latest_annotations(_annotations(spark, folder)).filter(F.col("class").isNotNull())
     posts = _posts(spark, folder).filter(tx.is_scorable("text")).dropDuplicates(["post_id"])
-    scored = sc.classify_posts(model, posts.join(labels.select("post_id", "class"), "post_id"),
-                               keep=("post_id", "class"))
+    joined = posts.join(labels.select("post_id", "class", "votes"), "post_id")
+    scored = sc.classify_posts(model, joined, keep=("post_id", "class", "votes"))
     positive = F.col("class").isin(*tx.POSITIVE_CLASSES)
     flagged = F.col("prediction") == 1.0
-    per_class = scored.groupBy("class").agg(
+    return scored.select("post_id", "class", "votes", flagged.alias("flagged"),
+                         (flagged == positive).alias("agree"))
+
+
+def evaluate_on_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of the saved model's verdicts with the latest crowd class, per class."""
+    per_class = _scored_annotations(spark, folder).groupBy("class").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count(F.when(flagged, 1)).alias("flagged"),
-        F.count(F.when(flagged == positive, 1)).alias("agree"),
+        F.count(F.when(F.col("flagged"), 1)).alias("flagged"),
+        F.count(F.when(F.col("agree"), 1)).alias("agree"),
     )
     classes = spark.createDataFrame([(c,) for c in co.KNOWN_CLASSES], "class string")
     return classes.join(per_class, "class", "left").select(
         "class",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("posts", "flagged", "agree")],
     )
+
+
+def annotation_agreement_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Model and crowd agreement by the latest annotation's vote count (NULL votes kept).
+
+    Shows how much weaker-supported labels disagree with the model, to choose a
+    vote threshold for training rows.
+    """
+    per_votes = _scored_annotations(spark, folder).groupBy("votes").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("flagged"), 1)).alias("flagged"),
+        F.count(F.when(F.col("agree"), 1)).alias("agree"),
+    )
+    return per_votes.select("votes", "posts", "flagged", "agree",
+                            (F.col("agree") / F.col("posts")).alias("agreement"))

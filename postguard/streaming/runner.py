@@ -42,7 +42,7 @@ def run_batches(
     """
     if num_batches is not None and num_batches < 1:
         raise ValueError("num_batches must be at least 1, or None for no limit")
-    done = {"batches": 0}
+    done = {"batches": 0, "last": -1}
     reached = threading.Event()
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
@@ -55,6 +55,7 @@ def run_batches(
         if empty:
             return
         done["batches"] += 1
+        done["last"] = batch_id
         if num_batches is not None and done["batches"] >= num_batches:
             reached.set()
 
@@ -62,15 +63,33 @@ def run_batches(
     if output_mode is not None:
         writer = writer.outputMode(output_mode)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    _await(query, reached, timeout)
+    _await(query, reached, timeout, lambda: done["last"])
     return done["batches"]
 
 
-def _await(query: StreamingQuery, reached: threading.Event, timeout: float | None) -> None:
+def _committed(query: StreamingQuery, batch_id: int) -> bool:
+    progress = query.lastProgress
+    return progress is not None and progress.get("batchId", -1) >= batch_id
+
+
+def _await(query: StreamingQuery, reached: threading.Event, timeout: float | None,
+           last_handled, commit_wait: float = 60.0) -> None:
+    """Wait for the end of input, the batch limit or the timeout, then stop the query.
+
+    At the batch limit the query is stopped only once the engine reports the
+    last handled batch as finished, which it does after committing it, so a
+    restart does not run that batch again.
+    """
     try:
         waited = 0.0
         while query.isActive:
-            if reached.is_set() or (timeout is not None and waited >= timeout):
+            if timeout is not None and waited >= timeout:
+                break
+            if reached.is_set():
+                deadline = waited + commit_wait
+                while query.isActive and not _committed(query, last_handled()) and waited < deadline:
+                    query.awaitTermination(0.1)
+                    waited += 0.1
                 break
             query.awaitTermination(0.2)
             waited += 0.2

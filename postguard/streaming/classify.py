@@ -87,9 +87,10 @@ def classify_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = models.current()
-        # Rebalancing by window gives about one file per window; AQE still
-        # splits a window too big for one task and packs small ones together.
-        verdicts = window_verdicts(model, batch, drop_last).hint("rebalance", "window_minute")
+        # Scoring is narrow, so each task writes its own rows per window. A
+        # rebalance by window would cut the file count but adds a shuffle that
+        # measured ~60% slower per batch; one batch spans only a few windows.
+        verdicts = window_verdicts(model, batch, drop_last)
         (verdicts.write.mode("overwrite").partitionBy("window_minute")
          .options(**CSV_OPTIONS).csv(batch_folder(output_path, batch_id)))
         used[batch_id] = models.loaded_from

@@ -21,6 +21,7 @@ def components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .where("a is not null and b is not null and node > root")
         .distinct()
+        .checkpoint()  # the links are costly to find, and every step reads them twice
     )
     seen = None
     while True:

@@ -26,8 +26,8 @@ from postguard.session import work_dir
 
 #: A block is closed once it holds this many ids; documents are never cut.
 BLOCK_IDS = 1 << 18
-#: A task forgets the words it has encoded when they are more than this.
-REMEMBERED_WORDS = 400_000
+#: A worker remembers the ids of the first words it meets, up to about this many.
+REMEMBERED_WORDS = 1_000_000
 #: Texts encoded at a time.
 TEXTS = 1000
 _BLOCKS = "part int, first_id long, doc_ids array<long>, n_ids array<long>, checkpoints array<long>, bits binary"
@@ -49,13 +49,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text, followed by ``end``."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
         cut = [self._cut.split(t) if self._blanks.search(t) else t.split(" ") for t in texts]
-        new = list({w for words in cut for w in words[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        starts, last = self._ids([words[0] for words in cut]), np.array([end], "<u4").tobytes()
-        return [b"".join([first, *map(self.known.__getitem__, words[1:]), last]) for first, words in zip(starts, cut, strict=True)]
+        starts, last = self._ids([words.pop(0) for words in cut]), np.array([end], "<u4").tobytes()
+        new = list(set().union(*cut).difference(self.known))
+        fresh = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known |= fresh
+            ids = self.known.__getitem__
+        else:
+            ids = (fresh | {w: self.known[w] for w in set().union(*cut).difference(fresh)}).__getitem__
+        return [b"".join([first, *map(ids, words), last]) for first, words in zip(starts, cut, strict=True)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -94,8 +97,8 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _unpacked(batch["ids"]):
-                more = np.bincount(ids, minlength=len(total))
+            for i in range(0, batch.num_rows, TEXTS):
+                more = np.bincount(np.concatenate(_unpacked(batch["ids"].slice(i, TEXTS))), minlength=len(total))
                 more[:len(total)] += total
                 total = more
         used = np.flatnonzero(total)

@@ -15,7 +15,7 @@ BLOCK_ROWS = 1024
 
 def compare_in_buckets(
     rows: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch | None], schema: str,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS, details: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``compare`` on all rows that share a ``bucket``, block by block.
 
@@ -24,6 +24,7 @@ def compare_in_buckets(
     meets in a group of its own, so a hot bucket spreads over many tasks and no task
     holds more than two blocks. ``compare`` gets the group's rows and a matrix that
     says which of them are to be compared here: each pair is, in exactly one group.
+    Wide columns belong in ``details``, by ``id``; they join once buckets of one row are gone.
     """
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1")
     blocks = F.ceil(F.col("bucket_rows") / block_rows).cast("int")
@@ -35,6 +36,8 @@ def compare_in_buckets(
         .withColumn("high", F.greatest("block", "other"))
         .drop("bucket_rows", "other")
     )
+    if details is not None:
+        placed = placed.join(details, "id")
     keys = ["bucket", "low", "high"]
     return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_groups(compare), schema)
 

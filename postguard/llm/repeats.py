@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = _with_spots(docs.select(F.col("doc_id").cast("long"), "text"), repeated_runs(docs))
-    return marked.select("doc_id", "text", "spots").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return marked.select("doc_id", "text", F.col("__spots").alias("spots")).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return texts.combine(spots, lambda t, s: t if t is None or s is None else _cut_characters(t, s))
 
     marked = _with_spots(docs, repeated_runs(docs))
-    return marked.withColumn("text", cut("text", "spots")).select(docs.columns)
+    return marked.withColumn("text", cut("text", "__spots")).select(docs.columns)
 
 
 def _cut_characters(text: str, spots: Iterable[int]) -> str:
@@ -111,7 +111,7 @@ def _text_mark() -> Column:
 
 def _with_spots(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Join each text with the list of its own runs; a text has no more runs than bytes."""
-    lists = runs.groupBy("doc_key", F.col("spot").bitwiseAND((1 << _ANCHOR) - 1).alias("text_mark")).agg(F.collect_list("spot").alias("spots"))
+    lists = runs.groupBy("doc_key", F.col("spot").bitwiseAND((1 << _ANCHOR) - 1).alias("text_mark")).agg(F.collect_list("spot").alias("__spots"))
     here = docs.withColumns({"__key": _doc_key(), "__mark": _text_mark()})
     return here.join(lists, (F.col("__key") == lists["doc_key"]) & (F.col("__mark") == lists["text_mark"]), "left")
 

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from postguard.functions.vectors import explode_sparse
 from postguard.plans import text_model as tm
 
-# Largest number of hash buckets for which the per-bucket IDF table is
-# broadcast to the join with term counts. The table has one row per bucket,
-# so its size is bounded by the feature width, never by the data.
-BROADCAST_BUCKETS = 1 << 20
-
 
 def word_split(rows: DataFrame, key: str = "line_id") -> DataFrame:
     """``key`` and the model's first-stage words of ``text``."""
@@ -64,17 +59,9 @@ def idf_weights(
     return doc_freq.select("bucket", "doc_freq", idf.alias("idf"))
 
 
-def _idf_side(weights: DataFrame, num_features: int) -> DataFrame:
-    side = weights.select("bucket", "idf")
-    return F.broadcast(side) if num_features <= BROADCAST_BUCKETS else side
-
-
-def tfidf_features(
-    counts: DataFrame, weights: DataFrame, key: str = "line_id",
-    num_features: int = tm.BEST_NUM_FEATURES,
-) -> DataFrame:
+def tfidf_features(counts: DataFrame, weights: DataFrame, key: str = "line_id") -> DataFrame:
     """Hashed counts times the bucket's IDF; buckets never seen get weight 0.0."""
-    joined = counts.join(_idf_side(weights, num_features), "bucket", "left")
+    joined = counts.join(weights.select("bucket", "idf"), "bucket", "left")
     weight = F.col("count") * F.coalesce(F.col("idf"), F.lit(0.0))
     return joined.select(key, "bucket", "count", weight.alias("weight"))
 
@@ -86,8 +73,7 @@ def hash_collision_report(
 
     ``rows`` counts the rows containing at least one of the bucket's words.
     """
-    pairs = filtered.select(key, F.explode(F.array_distinct("filtered")).alias("word"))
-    vocabulary = pairs.select("word").distinct()
+    vocabulary = filtered.select(F.explode("filtered").alias("word")).distinct()
     hashed = tm.term_hasher(num_features, input_col="one").transform(
         vocabulary.select("word", F.array("word").alias("one"))
     )
@@ -97,10 +83,6 @@ def hash_collision_report(
         .agg(F.array_sort(F.collect_list("word")).alias("words"))
         .filter(F.size("words") >= 2)
     )
-    collided = buckets.join(shared.select("bucket"), "bucket", "left_semi")
-    rows = (
-        pairs.join(collided, "word")
-        .select("bucket", key).distinct()
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
-    )
+    # A row has one count for each of its buckets, whichever words fall in it.
+    rows = hashed_term_counts(filtered, key, num_features).groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     return shared.join(rows, "bucket").select("bucket", "words", "rows")

@@ -52,7 +52,7 @@ def random_holdout_split(
     ``randomSplit``, so the same seed and layout give the same parts.
     """
     total = float(sum(weights))
-    draw = F.rand(seed)
+    draw = F.col("__draw")
     part = None
     bound = 0.0
     for name, w in zip(names[:-1], weights[:-1]):
@@ -60,4 +60,4 @@ def random_holdout_split(
         cond = draw < F.lit(bound)
         part = F.when(cond, F.lit(name)) if part is None else part.when(cond, F.lit(name))
     part = F.lit(names[-1]) if part is None else part.otherwise(F.lit(names[-1]))
-    return rows.withColumn("part", part)
+    return rows.withColumn("__draw", F.rand(seed)).withColumn("part", part).drop("__draw")

@@ -13,7 +13,7 @@ saved model is reused for further jobs on the same folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postguard.functions import text as tx
@@ -120,15 +120,13 @@ def binarize_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table, written beside its quarantine and read back."""
-    rows, _ = tr.write_training_table(_lines(spark, folder), work_dir(spark, "training"))
-    return rows
+    """The training table: text, class and label of each corpus line with tokens."""
+    return co.training_rows(_lines(spark, folder))
 
 
 def quarantine_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Suspect corpus lines, written beside the training table and read back."""
-    _, quarantine = tr.write_training_table(_lines(spark, folder), work_dir(spark, "training"))
-    return quarantine
+    """Suspect corpus lines, which training uses all the same."""
+    return co.quarantine_corpus_lines(_lines(spark, folder))
 
 
 def duplicate_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +249,7 @@ def train_abuse_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model_path = work_dir(spark, "abuse-classifier")
     return tr.train_abuse_classifier(
         _lines(spark, folder), _stop_words(spark, folder), model_path, work_dir(spark, "training")
-    )
+    ).drop("train_rows")
 
 
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +318,8 @@ def score_corpus_in_sample(spark: SparkSession, folder: str) -> DataFrame:
     per_part = scored.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(hit, 1)).alias("correct")
     )
-    return per_part.select(
+    parts = spark.createDataFrame([("train",), ("test",)], "part string")  # both, also without rows
+    return parts.join(per_part, "part", "left").fillna(0, ["rows", "correct"]).select(
         "part", "rows", "correct",
         me.accuracy_pct(F.col("correct"), F.col("rows")).cast("double").alias("accuracy_pct"),
     )
@@ -356,9 +355,14 @@ def drop_last_verdict_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _utc_hour(ts: str) -> Column:
+    """The start of the hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def hourly_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered, scored and flagged posts per hour of arrival, in one pass over the feed."""
-    posts = _posts(spark, folder).withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+    posts = _posts(spark, folder).withColumn("hour_start", _utc_hour("arrived_at"))
     rates = sc.flag_rates_by(_model(spark, folder), posts, "hour_start")
     return rates.select("hour_start", "rows", "scored", "flagged")
 
@@ -369,7 +373,7 @@ def flag_rate_by_written_hour(spark: SparkSession, folder: str) -> DataFrame:
     Every delivery counts, as in the arrival-hour summary; late deliveries land
     in the hour their post was written.
     """
-    posts = _posts(spark, folder).withColumn("hour_start", F.date_trunc("hour", "created_at"))
+    posts = _posts(spark, folder).withColumn("hour_start", _utc_hour("created_at"))
     return sc.flag_rates_by(_model(spark, folder), posts, "hour_start")
 
 

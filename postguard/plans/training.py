@@ -15,20 +15,7 @@ from postguard.operators import splits as sp
 from postguard.plans import scoring as sc
 from postguard.plans import text_model as tm
 from postguard.sources import models as ms
-
-
-def write_training_table(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the training table and the quarantine of suspect lines side by side.
-
-    Returns both tables read back from storage, so later stages start from
-    the written files instead of recomputing the cleaning, and a lost
-    executor only costs a re-read.
-    """
-    spark = lines.sparkSession
-    co.training_rows(lines).write.parquet(f"{folder}/training_rows")
-    co.quarantine_corpus_lines(lines).write.parquet(f"{folder}/quarantine")
-    return (spark.read.parquet(f"{folder}/training_rows"),
-            spark.read.parquet(f"{folder}/quarantine"))
+from postguard.sources import tables as tb
 
 
 def train_abuse_classifier(
@@ -38,6 +25,7 @@ def train_abuse_classifier(
     work_folder: str,
     points: Sequence[tm.GridPoint] | None = None,
     parallelism: int = 8,
+    versioned: bool = False,
 ) -> DataFrame:
     """Train, tune, save and evaluate the classifier from raw corpus lines.
 
@@ -45,28 +33,48 @@ def train_abuse_classifier(
     split is held out and the rest is tuned by 3-fold cross-validation over
     the grid. The best point is refitted on all train rows and saved to
     ``model_path`` (replacing an older model only after the fit), with the
-    grid scores in ``<model_path>/cv_scores``. Returns one row: the chosen
-    settings, its mean CV RMSE and the hold-out counts and accuracy.
+    grid scores in ``<model_path>/cv_scores``. With ``versioned``, the model is
+    published as a new version under ``model_path`` instead, for a running stream
+    to pick up. Returns one row: the training rows, the chosen settings, its mean
+    CV RMSE and the hold-out counts and accuracy.
     """
     spark = lines.sparkSession
-    rows, _ = write_training_table(lines, work_folder)
+    co.training_rows(lines).write.parquet(f"{work_folder}/training_rows")
+    rows = spark.read.parquet(f"{work_folder}/training_rows")
     split = sp.hash_holdout_split(rows)
     train = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test")
     tuned = tm.cross_validate(train, stop_words, "fold", points, parallelism)
-    ms.save_model(tuned.model, model_path)
-    tuned.scores(spark).coalesce(1).write.parquet(f"{model_path}/cv_scores")
-    summary = me.evaluation_summary(sc.predict(tuned.model, test))
+    saved = ms.publish_model(spark, tuned.model, model_path) if versioned else ms.save_model(tuned.model, model_path)
+    tuned.scores(spark).coalesce(1).write.parquet(f"{saved}/cv_scores")
+    summary = me.evaluation_summary(sc.predict(ms.load_model(saved), test))
     best = tuned.best
     return summary.select(
+        F.lit(tuned.train_rows).cast("bigint").alias("train_rows"),
         F.lit(best.num_features).cast("int").alias("num_features"),
         F.lit(best.reg_param).cast("double").alias("reg_param"),
         F.lit(best.elastic_net_param).cast("double").alias("elastic_net_param"),
-        F.lit(float(tuned.avg_rmse[best.grid_index])).cast("double").alias("cv_rmse"),
+        F.lit(float(tuned.avg_rmse[tuned.points.index(best)])).cast("double").alias("cv_rmse"),
         "test_rows", "correct", "incorrect", "accuracy_pct",
     )
 
 
+def train_from_text_files(
+    spark: SparkSession, corpus: str, stop_words: str, model_path: str, work_folder: str, **options: object
+) -> DataFrame:
+    """Train from plain text files: one labelled line and one stop word per line.
+
+    Lines carry no number, so each is assigned to the training or hold-out part by its
+    own text; equal lines fall on the same side. ``options`` and the result are as in
+    :func:`train_abuse_classifier`, with ``test_rows`` second.
+    """
+    lines = tb.read_corpus_text(spark, corpus).select(F.col("value").alias("line_id"), "value")
+    words = tb.stop_word_list(tb.read_stop_words_text(spark, stop_words))
+    report = train_abuse_classifier(lines, words, model_path, work_folder, **options)
+    rest = [c for c in report.columns if c not in ("train_rows", "test_rows")]
+    return report.select("train_rows", "test_rows", *rest)
+
+
 def evaluate_saved_model(lines: DataFrame, model_path: str) -> DataFrame:
     """Counts, accuracy and RMSE of a saved model on the hold-out corpus lines."""
     split = sp.hash_holdout_split(co.training_rows(lines))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def latest_model_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest completely published version under ``root``, or None."""
     try:
         markers: DataFrame = spark.read.parquet(f"{root.rstrip('/')}/v=*/_published")
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = markers.agg(F.max("version")).first()
     if row is None or row[0] is None:

@@ -8,6 +8,7 @@ Parquet scans prune everything else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LABELLED_LINES_SCHEMA = T.StructType(
@@ -50,10 +51,6 @@ ANNOTATION_SCHEMA = T.StructType(
     ]
 )
 
-# Largest stop-word list accepted. The list is shipped to every task inside
-# the stop-word remover, so its size must stay bounded.
-MAX_STOP_WORDS = 100_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
@@ -81,15 +78,13 @@ def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stop_word_list(words: DataFrame, column: str = "word") -> list[str]:
-    """Collect a stop-word table into a list for the stop-word remover.
+    """The distinct entries of a stop-word table in lower case, for the stop-word remover.
 
-    Raises ValueError when the table holds more than MAX_STOP_WORDS rows, so a
-    wrong path (say, a corpus) can never be pulled onto the driver.
+    The remover needs them on the driver. It ignores case, so entries that differ
+    only in that, repeats and empty lines are removed before they are collected.
     """
-    rows = words.select(column).limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list has more than {MAX_STOP_WORDS} entries")
-    return [r[0] for r in rows if r[0] is not None]
+    entries = words.select(F.lower(column).alias("word")).where("word != ''").distinct()
+    return sorted(r["word"] for r in entries.collect())
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,8 @@ trimmed, fields holding separators, quotes or line breaks are quoted, and a
 quote inside a field is doubled. The reader reads multi-line records with the
 same options, so a written table reads back unchanged.
 
-One case does not survive: an empty string is written as ``""`` but reads back
-as NULL, since the reader cannot tell it from a missing value. Verdict rows
-never hold one, as only non-empty posts are scored.
+Every field is quoted, so that an empty text differs from a missing one (a lone
+U+0001) and no text can start a file with what looks like a byte-order mark.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postguard.plans import scoring as sc
 from postguard.sources import models as ms
@@ -102,10 +103,14 @@ def classify_stream(
 
 
 def read_stream_verdicts(spark: SparkSession, output_path: str) -> DataFrame:
-    """All verdicts written by :func:`classify_stream`, with batch id and window start."""
+    """All verdicts written by :func:`classify_stream`, with batch id and window start.
+
+    A feed without a scorable post gives no rows.
+    """
     root = output_path.rstrip("/")
+    schema = T.StructType([*VERDICT_SCHEMA, T.StructField("window_minute", T.LongType()), T.StructField("batch_id", T.LongType())])
     raw = (
-        spark.read.schema(VERDICT_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
+        spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
         .option("basePath", root).csv(f"{root}/batch_id=*")
     )
     return raw.select(

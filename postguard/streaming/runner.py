@@ -73,12 +73,12 @@ def _committed(query: StreamingQuery, batch_id: int) -> bool:
 
 
 def _await(query: StreamingQuery, reached: threading.Event, timeout: float | None,
-           last_handled, commit_wait: float = 60.0) -> None:
+           last_handled: Callable[[], int]) -> None:
     """Wait for the end of input, the batch limit or the timeout, then stop the query.
 
     At the batch limit the query is stopped only once the engine reports the
     last handled batch as finished, which it does after committing it, so a
-    restart does not run that batch again.
+    restart does not run that batch again, however long that takes.
     """
     try:
         waited = 0.0
@@ -86,10 +86,8 @@ def _await(query: StreamingQuery, reached: threading.Event, timeout: float | Non
             if timeout is not None and waited >= timeout:
                 break
             if reached.is_set():
-                deadline = waited + commit_wait
-                while query.isActive and not _committed(query, last_handled()) and waited < deadline:
+                while query.isActive and not _committed(query, last_handled()):
                     query.awaitTermination(0.1)
-                    waited += 0.1
                 break
             query.awaitTermination(0.2)
             waited += 0.2

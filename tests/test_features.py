@@ -53,7 +53,7 @@ def test_idf_and_tfidf_match_spark_ml(spark):
     filtered = fe.remove_stop_words(rows, STOP)
     counts = fe.hashed_term_counts(filtered, num_features=WIDTH)
     weights = fe.idf_weights(counts, documents=len(ROWS), min_doc_freq=2)
-    tfidf = {(r.line_id, r.bucket): r.weight for r in fe.tfidf_features(counts, weights, num_features=WIDTH).collect()}
+    tfidf = {(r.line_id, r.bucket): r.weight for r in fe.tfidf_features(counts, weights).collect()}
 
     tf = tm.term_hasher(WIDTH).transform(filtered)
     model = tm.idf_stage(2).fit(tf)

@@ -37,10 +37,10 @@ def test_fresh_write_replaces_earlier_output(spark, scratch):
     assert read_verdicts(spark, path).count() == 1
 
 
-def test_empty_text_reads_back_as_null(spark, scratch):
-    df = spark.createDataFrame([("", "Normal"), ("plain", None)], "original string, result string")
+def test_empty_and_missing_texts_stay_apart(spark, scratch):
+    df = spark.createDataFrame([("", "Normal"), ("plain", None), ("\ufeffmark", "Normal"), (None, "Normal")], "original string, result string")
     path = f"{scratch}/verdicts"
     write_verdicts(df, path, fresh=True, num_files=1)
     assert sorted(read_verdicts(spark, path).collect(), key=str) == sorted(
-        [(None, "Normal"), ("plain", None)], key=str
+        [("", "Normal"), ("plain", None), ("\ufeffmark", "Normal"), (None, "Normal")], key=str
     )

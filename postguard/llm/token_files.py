@@ -46,13 +46,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text, followed by ``end``."""
         cut = [self._cut.split(t) if self._blanks.search(t) else t.split(" ") for t in texts]
         starts, last = self._ids([words.pop(0) for words in cut]), np.array([end], "<u4").tobytes()
         new = list(set().union(*cut).difference(self.known))
-        fresh = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
+        # A comma or full stop after a letter or digit is always cut off, so the word before it will do.
+        marked = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[-2:-1].isalnum()}
+        plain = list(set(new).difference(marked).union(set(marked.values()).difference(self.known)))
+        fresh = dict(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        fresh |= {w: (fresh.get(stem) or self.known[stem]) + self.marks[w[-1]] for w, stem in marked.items()}
         if len(self.known) < REMEMBERED_WORDS:
             self.known |= fresh
             ids = self.known.__getitem__

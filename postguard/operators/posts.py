@@ -142,13 +142,14 @@ def retweet_verdict_agreement(flagged: DataFrame) -> DataFrame:
         .groupBy("post_id")
         .agg(F.max(F.col("flagged").cast("int")).alias("f"), F.max("retweet_of").alias("retweet_of"))
     )
-    retweets = per_post.filter(F.col("retweet_of").isNotNull()).select(
+    # Counted before the join, so a post with very many retweets is a row or two there.
+    retweets = per_post.filter(F.col("retweet_of").isNotNull()).groupBy(
         F.col("retweet_of").alias("orig_id"), F.col("f").alias("rf")
-    )
+    ).agg(F.count(F.lit(1)).alias("n"))
     originals = per_post.select(F.col("post_id").alias("orig_id"), F.col("f").alias("of"))
     return (
         retweets.join(originals, "orig_id")
         .groupBy(F.col("rf").cast("boolean").alias("retweet_flagged"),
                  F.col("of").cast("boolean").alias("original_flagged"))
-        .agg(F.count(F.lit(1)).alias("pairs"))
+        .agg(F.sum("n").alias("pairs"))
     )

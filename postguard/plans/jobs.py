@@ -29,6 +29,7 @@ from postguard.plans import training as tr
 from postguard.session import work_dir
 from postguard.sources import models as ms
 from postguard.sources import tables as tb
+from postguard.streaming.sinks import write_batches
 
 # ---------------------------------------------------------------- inputs
 
@@ -389,14 +390,15 @@ def top_flagging_accounts(spark: SparkSession, folder: str, k: int = 20) -> Data
         .select("user_id", "post_id").distinct()
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("flagged"))
     )
-    per_user = posts.groupBy("user_id").agg(
+    order = [F.col("flagged").desc(), F.col("user_id").asc()]
+    most = flagged.where("user_id is not null").orderBy(*order).limit(k)
+    # Only the posts of these k accounts are counted.
+    per_user = posts.join(F.broadcast(most), "user_id").groupBy("user_id", "flagged").agg(
         F.countDistinct("post_id").alias("posts"),
         F.max(F.struct("arrived_at", "author.screen_name")).alias("latest"),
     )
-    order = [F.col("flagged").desc(), F.col("user_id").asc()]
-    top = flagged.join(per_user, "user_id").orderBy(*order).limit(k)
     return (
-        top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        per_user.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
         .select(F.col("rank").cast("int").alias("rank"), "user_id",
                 F.col("latest.screen_name").alias("screen_name"), "posts", "flagged")
     )
@@ -413,11 +415,9 @@ def upsert_post_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = sc.classify_posts(model, _posts(spark, folder)).withColumn(
         "batch_id", F.floor(F.unix_seconds("arrived_at") / 3600).cast("bigint")
     )
-    updates = sc.verdict_updates(verdicts)
     table_path = work_dir(spark, "verdict-table")
-    empty = updates.limit(0)
-    sc.merge_verdict_tables(empty, updates).write.parquet(table_path)
-    return sc.verdict_table_view(spark.read.parquet(table_path))
+    write_batches(sc.batch_verdicts(verdicts), table_path)
+    return sc.verdict_table_view(sc.merged_verdicts(spark.read.parquet(table_path)))
 
 
 # ---------------------------------------------------------------- posts
@@ -466,11 +466,11 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """One current label per post, kept as a written label table."""
+    """One current label per post, from a label table that takes in one day of annotations at a time."""
     path = work_dir(spark, "label-table")
-    resolved = an.resolve_annotations(_annotations(spark, folder))
-    an.merge_label_tables(resolved.limit(0), resolved).write.parquet(path)
-    return an.label_view(spark.read.parquet(path))
+    daily = _annotations(spark, folder).withColumn("batch_id", F.floor(F.unix_seconds("annotated_at") / 86400))
+    write_batches(an.resolve_annotations(daily, "batch_id"), path)
+    return an.label_view(an.merged_labels(spark.read.parquet(path)))
 
 
 def annotation_class_summary(spark: SparkSession, folder: str) -> DataFrame:

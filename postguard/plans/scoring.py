@@ -59,24 +59,29 @@ def verdict_updates(verdicts: DataFrame, batch: str = "batch_id") -> DataFrame:
     post keeps its delivery count per batch id, so replaying a batch adds the
     same entry again and changes nothing.
     """
+    return merged_verdicts(batch_verdicts(verdicts, batch))
+
+
+def batch_verdicts(verdicts: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Rows of the keyed verdict table for each batch by itself, with the ``batch`` column."""
     per_batch = verdicts.groupBy("post_id", batch).agg(
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("rows"),
         F.max(F.struct("arrived_at", "original", "probability", "result")).alias("latest"),
     )
-    return per_batch.groupBy("post_id").agg(
-        F.min("first_arrived_at").alias("first_arrived_at"),
-        F.max("arrived_at").alias("arrived_at"),
-        F.collect_list(F.struct(F.col(batch).cast("bigint").alias("batch"), "rows")).alias("batches"),
-        F.max("latest").alias("latest"),
-    )
+    entry = F.struct(F.col(batch).cast("bigint").alias("batch"), "rows")
+    return per_batch.withColumn("batches", F.array(entry)).drop("rows")
 
 
 def merge_verdict_tables(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert verdict rows keyed by post id; a replayed batch leaves the table unchanged."""
-    both = current.unionByName(updates)
-    return both.groupBy("post_id").agg(
+    return merged_verdicts(current.unionByName(updates))
+
+
+def merged_verdicts(rows: DataFrame) -> DataFrame:
+    """One row per post from rows of any number of batches."""
+    return rows.groupBy("post_id").agg(
         F.min("first_arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("arrived_at"),
         F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"),

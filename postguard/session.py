@@ -17,8 +17,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        # Stream state (first deliveries of every post id) grows with the feed;
-        # RocksDB keeps it off the JVM heap and checkpoints only changes.
+        # RocksDB keeps stream state off the JVM heap and checkpoints only changes.
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -5,9 +5,9 @@ scored by the current model, and written as headerless CSV into the batch's
 own folder, split by window. Replaying a batch after a failure replaces its
 folder, so with the checkpointed offsets every window is written exactly once.
 
-A bounded run stops after N batches that hold input. If the engine has
-already started the next batch when the limit is reached, that batch is
-aborted before it writes or commits, so a restart processes it next.
+A run can stop after N batches that hold input; a restart goes on with the next
+batch. :func:`classify_windows` stops after N whole arrival windows instead,
+however the feed is cut into batches.
 
 The model is looked up again for every batch. Given a folder of published
 versions, the newest complete version is used, so retraining swaps the model
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from postguard.plans import scoring as sc
 from postguard.sources import models as ms
 from postguard.sources.verdict_csv import CSV_OPTIONS, VERDICT_SCHEMA
+from postguard.streaming.bounded import run_windows
 from postguard.streaming.runner import run_batches
 from postguard.streaming.sinks import batch_folder
 from postguard.streaming.windows import tag_arrival_windows
@@ -87,13 +88,7 @@ def classify_stream(
     used: dict[int, str | None] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        model = models.current()
-        # Scoring is narrow, so each task writes its own rows per window. A
-        # rebalance by window would cut the file count but adds a shuffle that
-        # measured ~60% slower per batch; one batch spans only a few windows.
-        verdicts = window_verdicts(model, batch, drop_last)
-        (verdicts.write.mode("overwrite").partitionBy("window_minute")
-         .options(**CSV_OPTIONS).csv(batch_folder(output_path, batch_id)))
+        _write_verdicts(models.current(), batch, batch_folder(output_path, batch_id), drop_last)
         used[batch_id] = models.loaded_from
         if on_batch is not None:
             on_batch(batch_id)
@@ -102,6 +97,27 @@ def classify_stream(
     return {"batches": batches, "models": used}
 
 
+def classify_windows(
+    posts: DataFrame, models: ModelSource, output_path: str, checkpoint: str, num_windows: int, drop_last: bool = True
+) -> int:
+    """Score the next ``num_windows`` arrival windows of ``posts``, then stop.
+
+    The output is laid out as by :func:`classify_stream`, one ``batch_id`` for each run.
+    Go on with this function and the same checkpoint; see :func:`run_windows`.
+    """
+
+    def handle(windows: DataFrame, run: int) -> None:
+        _write_verdicts(models.current(), windows, batch_folder(output_path, run), drop_last)
+
+    return run_windows(posts, handle, checkpoint, num_windows)
+
+
+def _write_verdicts(model: PipelineModel, posts: DataFrame, folder: str, drop_last: bool) -> None:
+    # Posts arrive roughly in window order, so each task writes few windows and needs no shuffle.
+    verdicts = window_verdicts(model, posts, drop_last)
+    verdicts.write.mode("overwrite").partitionBy("window_minute").options(**CSV_OPTIONS).csv(folder)
+
+
 def read_stream_verdicts(spark: SparkSession, output_path: str) -> DataFrame:
     """All verdicts written by :func:`classify_stream`, with batch id and window start.
 

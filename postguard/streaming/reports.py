@@ -2,12 +2,9 @@
 
 Each micro-batch is reduced to small partial results (per window, per account
 and post, per post and hashtag) and written idempotently to a batch log; the
-report is the merge of the log. Partial results combine by sum or maximum, so
-the report does not depend on how the feed was cut into batches, and the
-stream itself keeps no state.
-
-First deliveries are the exception: they use Spark's stateful aggregation in
-update mode, since a redelivery may come at any later time.
+report is the merge of the log. Partial results combine by sum, minimum or
+maximum, so the report does not depend on how the feed was cut into batches,
+and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -17,17 +14,16 @@ from pyspark.sql import functions as F
 
 from postguard.operators import posts as po
 from postguard.streaming.runner import run_batches
-from postguard.streaming.sinks import batch_log_writer, latest_per_key, read_batch_log
+from postguard.streaming.sinks import batch_log_writer, read_batch_log
 from postguard.streaming.windows import tag_arrival_windows, window_counts
 
 
 def run_to_log(
     stream: DataFrame, transform, log_root: str, checkpoint: str,
-    num_batches: int | None = None, trigger: dict | None = None, output_mode: str | None = None,
+    num_batches: int | None = None, trigger: dict | None = None,
 ) -> int:
     """Run ``stream``, writing ``transform(batch)`` of every batch to the log at ``log_root``."""
-    return run_batches(stream, batch_log_writer(log_root, transform), checkpoint,
-                       num_batches, trigger, output_mode)
+    return run_batches(stream, batch_log_writer(log_root, transform), checkpoint, num_batches, trigger)
 
 
 def window_count_parts(flag: Column):
@@ -71,15 +67,9 @@ def merged_hashtag_counts(spark: SparkSession, log_root: str) -> DataFrame:
     return po.hashtag_flag_rates(read_batch_log(spark, log_root))
 
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate of each post's earliest delivery, for update output mode."""
-    first = F.min(F.struct("arrived_at", "created_at", "user_id", "text")).alias("first")
-    return stream.groupBy("post_id").agg(first)
-
-
 def merged_first_deliveries(spark: SparkSession, log_root: str) -> DataFrame:
-    """The current first delivery of every post from an update-mode log."""
-    latest = latest_per_key(read_batch_log(spark, log_root), ["post_id"])
-    return latest.select(
-        "post_id", "first.created_at", "first.arrived_at", "first.user_id", "first.text"
-    )
+    """Every post's first delivery so far, from a log of each batch's first deliveries.
+
+    A redelivery may come at any later time; the earliest arrival wins on reading.
+    """
+    return po.first_deliveries(read_batch_log(spark, log_root))

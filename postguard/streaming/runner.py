@@ -23,22 +23,18 @@ class BatchLimitReached(RuntimeError):
 
 def run_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], bool | None],
     checkpoint: str,
     num_batches: int | None = None,
     trigger: dict | None = None,
-    output_mode: str | None = None,
     timeout: float | None = None,
-    skip_empty: bool = True,
 ) -> int:
     """Run ``handle`` on each micro-batch of ``stream``; return the batches handled.
 
     ``num_batches`` of None runs until the input ends (available-now trigger)
     or ``timeout`` seconds pass; otherwise it must be at least 1. ``trigger``
     defaults to available-now; pass ``{"processingTime": "60 seconds"}`` for a
-    live feed. With ``skip_empty`` off, ``handle`` also sees empty batches
-    (they still do not count towards ``num_batches``), which jobs that carry
-    state from one batch id to the next need.
+    live feed. ``handle`` may return True to stop after the batch it was given.
     """
     if num_batches is not None and num_batches < 1:
         raise ValueError("num_batches must be at least 1, or None for no limit")
@@ -46,22 +42,17 @@ def run_batches(
     reached = threading.Event()
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        if num_batches is not None and done["batches"] >= num_batches:
+        if reached.is_set():
             raise BatchLimitReached(_STOP_MARK)
-        empty = batch.isEmpty()
-        if empty and skip_empty:
-            return
-        handle(batch, batch_id)
-        if empty:
+        if batch.isEmpty():
             return
+        enough = handle(batch, batch_id)
         done["batches"] += 1
         done["last"] = batch_id
-        if num_batches is not None and done["batches"] >= num_batches:
+        if enough or done["batches"] == num_batches:
             reached.set()
 
     writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint)
-    if output_mode is not None:
-        writer = writer.outputMode(output_mode)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     _await(query, reached, timeout, lambda: done["last"])
     return done["batches"]

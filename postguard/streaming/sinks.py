@@ -3,16 +3,14 @@
 ``foreachBatch`` is at-least-once: after a failure Spark replays the last
 batch with the same batch id. Writing each batch to its own ``batch_id=<n>``
 folder and replacing that folder on replay makes the output exactly-once.
-Readers then see every batch once, and keyed results take the row of the
-latest batch per key.
+Readers then see every batch once and merge keyed results as they read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -35,8 +33,10 @@ def read_batch_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode logs: each key's row from its latest batch."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max(F.struct("batch_id", *values)).alias("latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+def write_batches(updates: DataFrame, root: str) -> None:
+    """Add the batches in ``updates``, told apart by ``batch_id``, to the log at ``root``.
+
+    Batches that are there already are replaced; all others stay untouched.
+    """
+    (updates.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(root))

@@ -28,8 +28,8 @@ from postguard.session import work_dir
 BLOCK_IDS = 1 << 18
 #: A worker remembers the ids of the first words it meets, up to about this many.
 REMEMBERED_WORDS = 1_000_000
-#: Texts encoded at a time.
-TEXTS = 1000
+#: Texts encoded at a time, and words.
+TEXTS, WORDS = 1000, 4096
 _BLOCKS = "part int, first_id long, doc_ids array<long>, n_ids array<long>, checkpoints array<long>, bits binary"
 
 
@@ -45,6 +45,9 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = len(token)  # byte-level tokens have one character for each byte
         self.known: dict[str, bytes] = {}
         self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
 
@@ -56,7 +59,7 @@ class WordEncoder:
         # A comma or full stop after a letter or digit is always cut off, so the word before it will do.
         marked = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[-2:-1].isalnum()}
         plain = list(set(new).difference(marked).union(set(marked.values()).difference(self.known)))
-        fresh = dict(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        fresh = self._words(plain)
         fresh |= {w: (fresh.get(stem) or self.known[stem]) + self.marks[w[-1]] for w, stem in marked.items()}
         if len(self.known) < REMEMBERED_WORDS:
             self.known |= fresh
@@ -65,6 +68,19 @@ class WordEncoder:
             ids = (fresh | {w: self.known[w] for w in set().union(*cut).difference(fresh)}).__getitem__
         return [b"".join([first, *map(ids, words), last]) for first, words in zip(starts, cut, strict=True)]
 
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that follow a blank. They are encoded as one text, whose ids are cut where words end."""
+        ends_open = [w for w in words if not w or w[-1].isspace()]  # white space would join the next word's blank
+        found = dict(zip(ends_open, self._ids([" " + w for w in ends_open]), strict=True))
+        closed = [w for w in words if w not in found] if found else words
+        for i in range(0, len(closed), WORDS):
+            part = closed[i:i + WORDS]
+            ids = self._ids([" " + " ".join(part)])[0]
+            ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            cuts = 4 * (np.searchsorted(np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]), ends) + 1)
+            found |= {w: ids[a:b] for w, a, b in zip(part, [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)}
+        return found
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -51,6 +51,17 @@ def strip_mentions(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), MENTION_PATTERN, "")
 
 
+def mentioned_accounts(text: Column | str) -> Column:
+    """Distinct lower-cased names that ``text`` addresses with '@'.
+
+    Hosts of e-mail addresses don't count, and neither does the quoted author in a
+    leading 'RT @name'.
+    """
+    own = F.regexp_replace(_col(text), r"^[ \t\r\n]*[rR][tT] " + MENTION_PATTERN, "_")
+    found = F.regexp_extract_all(own, F.lit(r"(?<![a-zA-Z0-9._-])@([a-zA-Z0-9_]+)"), 1)
+    return F.array_distinct(F.transform(found, F.lower))
+
+
 def is_scorable(text: Column | str) -> Column:
     """True when text is non-empty and wholly ASCII (U+0000 to U+007F).
 

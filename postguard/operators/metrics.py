@@ -65,3 +65,22 @@ def confusion_by_class(
     return df.groupBy(kind, prediction).agg(
         F.max(label).alias("label"), F.count(F.lit(1)).alias("rows")
     ).select(kind, "label", prediction, "rows")
+
+
+def threshold_report(df: DataFrame, steps: int = 20, label: str = "label", probability: str = "probability") -> DataFrame:
+    """Precision and recall if rows above each threshold 1/steps, 2/steps, ... were flagged.
+
+    All thresholds are counted in one pass. Each has a row, also when there is nothing to
+    flag; a ratio without a divisor is NULL.
+    """
+    positive = F.col(label) == 1.0
+    levels = []
+    for k in range(1, steps):
+        over = F.col(probability) > k / steps
+        levels.append(F.struct(
+            F.lit(k / steps).alias("threshold"), F.count_if(positive).alias("positives"),
+            F.count_if(over).alias("flagged"), F.count_if(over & positive).alias("hits"),
+        ))
+    return df.agg(F.array(*levels).alias("levels")).select(F.inline("levels")).select(
+        "*", F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "positives").alias("recall")
+    )

@@ -153,3 +153,20 @@ def retweet_verdict_agreement(flagged: DataFrame) -> DataFrame:
                  F.col("of").cast("boolean").alias("original_flagged"))
         .agg(F.sum("n").alias("pairs"))
     )
+
+
+def targeted_accounts(flagged: DataFrame) -> DataFrame:
+    """Accounts that flagged posts mention: posts about them, flagged ones, and how many senders.
+
+    Only scorable posts count. Distinct values are counted per account and value first,
+    so an account that very many posts mention is spread over tasks.
+    """
+    hit = F.col("flagged")
+    mentions = flagged.filter("scorable").select(
+        F.explode(tx.mentioned_accounts("text")).alias("account"), "post_id", "user_id", "flagged"
+    )
+    return mentions.groupBy("account").agg(
+        F.countDistinct("post_id").alias("posts"),
+        F.countDistinct(F.when(hit, F.col("post_id"))).alias("flagged"),
+        F.countDistinct(F.when(hit, F.col("user_id"))).alias("senders"),
+    ).filter(F.col("flagged") > 0)

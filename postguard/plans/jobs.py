@@ -409,6 +409,21 @@ def flag_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return sc.flag_rates_by(_model(spark, folder), _posts(spark, folder), "source")
 
 
+def explain_flagged_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words made the saved model flag a post, for reviews and appeals."""
+    return sc.flag_explanations(_model(spark, folder), _posts(spark, folder))
+
+
+def posts_to_annotate_next(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The posts the saved model is least sure about and nobody has annotated."""
+    return sc.least_certain_texts(_model(spark, folder), _posts(spark, folder), _annotations(spark, folder), k)
+
+
+def flag_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall on the hold-out at each threshold, to choose how strictly to flag."""
+    return me.threshold_report(predict_probabilities(spark, folder))
+
+
 def upsert_post_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed verdict table, one current row per post, merged from hourly scoring batches."""
     model = _model(spark, folder)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postguard.functions import text as tx
@@ -122,3 +124,43 @@ def flag_rates_by(model: PipelineModel, posts: DataFrame, key: str, drop_last: b
     )
     rate = F.when(F.col("scored") > 0, F.col("flagged") / F.col("scored"))
     return counts.select(key, "rows", "scored", "flagged", rate.alias("flag_rate"))
+
+
+def least_certain_texts(model: PipelineModel, posts: DataFrame, annotations: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` clean texts without any annotation whose probability is closest to 0.5.
+
+    Posts with equal clean text count as one, shown by the smallest post id, and are
+    scored once.
+    """
+    new = po.scoring_rows(posts, keep=("post_id",)).join(annotations.select("post_id"), "post_id", "left_anti")
+    texts = new.groupBy("clean").agg(F.min("post_id").alias("post_id"))
+    order = [F.abs(F.col("probability") - 0.5), F.col("post_id"), F.col("clean")]
+    first = predict(model, texts, text_col="clean").orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))  # over k rows
+    return first.select(rank.alias("rank"), "post_id", "clean", "probability")
+
+
+def flag_explanations(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Each word of a flagged post and what it adds to the post's log-odds.
+
+    The intercept and the contributions of a post add up to ln(p / (1 - p)). A word's
+    weight comes from running it by itself through the model's hashing and IDF stages.
+    Repeated deliveries count once; posts without words give no row.
+    """
+    _, _, hasher, idf, regression = model.stages
+    rows = po.scoring_rows(posts).dropDuplicates(["post_id", "arrived_at"])
+    flagged = model.transform(rows.withColumnRenamed("clean", "text")).filter("prediction = 1.0")
+    words = flagged.select(
+        "post_id", "arrived_at", probability_of_positive().alias("probability"), F.explode("filtered").alias("word")
+    ).groupBy("post_id", "arrived_at", "word").agg(
+        F.count(F.lit(1)).alias("count"), F.first("probability").alias("probability")
+    )
+    weigh = ElementwiseProduct(
+        scalingVec=Vectors.dense(regression.coefficients.toArray()), inputCol=idf.getOutputCol(), outputCol="weight"
+    )
+    weighed = PipelineModel([hasher, idf, weigh]).transform(words.withColumn(hasher.getInputCol(), F.array("word")))
+    return weighed.select(
+        "post_id", "arrived_at", "word", "count",
+        (F.col("count") * F.unwrap_udt("weight")["values"][0]).alias("contribution"),
+        F.lit(float(regression.intercept)).alias("intercept"), "probability",
+    )

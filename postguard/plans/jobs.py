@@ -245,6 +245,11 @@ def select_best_point(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("*", F.lit(tuned.train_rows).cast("bigint").alias("train_rows"))
 
 
+def tune_for_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """What tuning for RMSE, accuracy or F1 picks, and the precision and recall it gives."""
+    return tr.compare_tuning_metrics(_training(spark, folder), _stop_words(spark, folder))
+
+
 def train_abuse_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Tune, save and evaluate the classifier from the raw corpus."""
     model_path = work_dir(spark, "abuse-classifier")

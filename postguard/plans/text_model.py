@@ -128,16 +128,24 @@ def filtered_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return stop_word_remover(stop_words).transform(words).drop("words")
 
 
+#: Metrics that a grid can be tuned for, and whether a higher value is better.
+METRICS = {"rmse": False, "accuracy": True, "f1": True}
+
+
 @dataclass
 class TuningResult:
-    """Outcome of cross-validation: scores per grid point and the refitted model."""
+    """Outcome of cross-validation: mean scores per metric and grid point, and the refitted model."""
 
     points: list[GridPoint]
-    avg_rmse: list[float]
+    means: dict[str, list[float]]
     best: GridPoint
     model: PipelineModel
     train_rows: int
 
+    @property
+    def avg_rmse(self) -> list[float]:
+        return self.means["rmse"]
+
     def scores(self, spark: SparkSession) -> DataFrame:
         """The grid scores as a DataFrame, one row per point."""
         data = [
@@ -151,15 +159,29 @@ class TuningResult:
         )
 
 
-def _fold_rmse(model, valid: DataFrame) -> float:
-    scored = model.transform(valid)
+def _fold_scores(model, valid: DataFrame) -> dict[str, float]:
+    """Every metric of one fold, in one pass; F1 is 0 with nothing flagged and nothing to flag."""
+    flagged, positive = F.col("prediction") == 1.0, F.col("label") == 1.0
     err = F.pow(F.col("prediction") - F.col("label"), 2)
-    return float(scored.agg(F.sqrt(F.avg(err))).first()[0])
+    found = model.transform(valid).agg(
+        F.sqrt(F.avg(err)).alias("rmse"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.coalesce(
+            F.try_divide(2 * F.count_if(flagged & positive), F.count_if(flagged) + F.count_if(positive)), F.lit(0.0)
+        ).alias("f1"),
+    ).first()
+    return {m: float(found[m]) for m in METRICS}
 
 
-def _fit_and_score(p: GridPoint, train: DataFrame, valid: DataFrame) -> float:
+def _fit_and_score(p: GridPoint, train: DataFrame, valid: DataFrame) -> dict[str, float]:
     lr = logistic_regression(p.reg_param, p.elastic_net_param)
-    return _fold_rmse(lr.fit(train), valid)
+    return _fold_scores(lr.fit(train), valid)
+
+
+def best_point(points: Sequence[GridPoint], means: dict[str, list[float]], metric: str) -> GridPoint:
+    """The point with the best mean of ``metric``; the earliest one on a tie."""
+    sign = -1 if METRICS[metric] else 1
+    return points[min(range(len(points)), key=lambda i: (sign * means[metric][i], i))]
 
 
 def cross_validate(
@@ -170,8 +192,9 @@ def cross_validate(
     parallelism: int = 8,
     min_doc_freq: int = MIN_DOC_FREQ,
     num_folds: int = NUM_FOLDS,
+    metric: str = "rmse",
 ) -> TuningResult:
-    """Score every grid point by mean RMSE over the folds in ``fold_col``, refit the best.
+    """Score every grid point by its means over the folds in ``fold_col``, refit the best.
 
     For fold f every point is fitted on the other folds and scored on fold f;
     the inverse document frequencies come from the training folds only. Word
@@ -179,14 +202,14 @@ def cross_validate(
     Hashing and IDF depend only on the feature width, so for each fold and
     width the features are built once, persisted, and shared by all the
     regression settings of that width; the fits of a fold run in parallel
-    threads, and only one fold's features are held at a time. The lowest mean RMSE wins,
-    the earliest point on a tie, and is refitted on all ``rows``.
+    threads, and only one fold's features are held at a time. The best mean of ``metric``
+    (see ``METRICS``) wins, the earliest point on a tie, and is refitted on all ``rows``.
     """
     points = list(points) if points is not None else grid_points()
     prepared = filtered_words(rows.select("text", "label", fold_col), stop_words)
     prepared = prepared.select("filtered", "label", F.col(fold_col).cast("int").alias("fold"))
     prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    rmse: dict[tuple[int, int], float] = {}
+    found: dict[tuple[int, int], dict[str, float]] = {}
     try:
         train_rows = prepared.count()
         widths = sorted({p.num_features for p in points})
@@ -207,12 +230,15 @@ def cross_validate(
                             futures.append((p, pool.submit(_fit_and_score, p, train, valid)))
                 try:
                     for p, fut in futures:
-                        rmse[(p.grid_index, fold)] = fut.result()
+                        found[(p.grid_index, fold)] = fut.result()
                 finally:
                     for feats in held:
                         feats.unpersist()
-        scores = [sum(rmse[(p.grid_index, f)] for f in range(num_folds)) / num_folds for p in points]
-        best = points[min(range(len(points)), key=lambda i: (scores[i], i))]
+        means = {
+            m: [sum(found[(p.grid_index, f)][m] for f in range(num_folds)) / num_folds for p in points]
+            for m in METRICS
+        }
+        best = best_point(points, means, metric)
         fitted = Pipeline(stages=[
             term_hasher(best.num_features), idf_stage(min_doc_freq),
             logistic_regression(best.reg_param, best.elastic_net_param),
@@ -220,4 +246,4 @@ def cross_validate(
     finally:
         prepared.unpersist()
     model = PipelineModel(stages=[word_splitter(), stop_word_remover(stop_words), *fitted.stages])
-    return TuningResult(points, scores, best, model, train_rows)
+    return TuningResult(points, means, best, model, train_rows)

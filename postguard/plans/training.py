@@ -26,12 +26,13 @@ def train_abuse_classifier(
     points: Sequence[tm.GridPoint] | None = None,
     parallelism: int = 8,
     versioned: bool = False,
+    metric: str = "rmse",
 ) -> DataFrame:
     """Train, tune, save and evaluate the classifier from raw corpus lines.
 
     The training table is written under ``work_folder``; bucket 9 of the hash
     split is held out and the rest is tuned by 3-fold cross-validation over
-    the grid. The best point is refitted on all train rows and saved to
+    the grid. The best point by ``metric`` (rmse, accuracy or f1) is refitted on all train rows and saved to
     ``model_path`` (replacing an older model only after the fit), with the
     grid scores in ``<model_path>/cv_scores``. With ``versioned``, the model is
     published as a new version under ``model_path`` instead, for a running stream
@@ -44,7 +45,7 @@ def train_abuse_classifier(
     split = sp.hash_holdout_split(rows)
     train = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test")
-    tuned = tm.cross_validate(train, stop_words, "fold", points, parallelism)
+    tuned = tm.cross_validate(train, stop_words, "fold", points, parallelism, metric=metric)
     saved = ms.publish_model(spark, tuned.model, model_path) if versioned else ms.save_model(tuned.model, model_path)
     tuned.scores(spark).coalesce(1).write.parquet(f"{saved}/cv_scores")
     summary = me.evaluation_summary(sc.predict(ms.load_model(saved), test))
@@ -59,6 +60,38 @@ def train_abuse_classifier(
     )
 
 
+def compare_tuning_metrics(
+    rows: DataFrame, stop_words: Sequence[str], points: Sequence[tm.GridPoint] | None = None,
+    min_doc_freq: int = tm.MIN_DOC_FREQ,
+) -> DataFrame:
+    """Per metric: the grid point it picks, its score, and that model's precision and recall.
+
+    ``rows`` are training rows. The grid is scored once; each chosen point is fitted on the
+    train part of the hash split and measured on the hold-out.
+    """
+    split = sp.hash_holdout_split(rows)
+    train, test = (split.filter(F.col("part") == part) for part in ("train", "test"))
+    tuned = tm.cross_validate(train, stop_words, "fold", points, min_doc_freq=min_doc_freq)
+    measured, report = {}, []
+    for metric, means in tuned.means.items():
+        best = tm.best_point(tuned.points, tuned.means, metric)
+        if best.grid_index not in measured:
+            model = tuned.model if best == tuned.best else tm.fit_text_model(
+                train, stop_words, num_features=best.num_features, reg_param=best.reg_param,
+                elastic_net_param=best.elastic_net_param, min_doc_freq=min_doc_freq)
+            measured[best.grid_index] = me.threshold_report(sc.predict(model, test), steps=2).first()
+        at_half = measured[best.grid_index]
+        report.append((
+            metric, best.grid_index, best.num_features, best.reg_param, best.elastic_net_param,
+            means[tuned.points.index(best)], at_half.precision, at_half.recall,
+        ))
+    return rows.sparkSession.createDataFrame(
+        report,
+        "metric string, grid_index int, num_features int, reg_param double, elastic_net_param double, "
+        "score double, test_precision double, test_recall double",
+    )
+
+
 def train_from_text_files(
     spark: SparkSession, corpus: str, stop_words: str, model_path: str, work_folder: str, **options: object
 ) -> DataFrame:

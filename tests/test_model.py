@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postguard.plans import scoring as sc
 from postguard.plans import text_model as tm
+from postguard.plans import training as tr
 from postguard.sources import models as ms
 from postguard.streaming.classify import ModelSource, classify_stream, read_stream_verdicts
 from postguard.streaming.source import post_stream
@@ -57,6 +58,20 @@ def test_round_trip_gives_identical_predictions(model, rows, scratch):
     assert a == b
 
 
+def test_each_metric_picks_its_own_best_point():
+    points = tm.grid_points()[:3]
+    means = {"rmse": [0.3, 0.1, 0.1], "accuracy": [0.9, 0.8, 0.9], "f1": [0.1, 0.2, 0.3]}
+    assert [points.index(tm.best_point(points, means, m)) for m in ("rmse", "accuracy", "f1")] == [1, 0, 2]
+
+
+def test_metrics_are_compared_on_the_hold_out(rows):
+    points = [tm.GridPoint(4, 256, 10.0, 0.9), tm.GridPoint(9, 256, 0.001, 0.0)]
+    got = {r.metric: r for r in tr.compare_tuning_metrics(rows.drop("fold"), STOP, points, min_doc_freq=1).collect()}
+    # Strong regularisation flags nothing; the other point separates the classes.
+    assert {m: (r.grid_index, r.score, r.test_precision, r.test_recall) for m, r in got.items()} == {
+        "rmse": (9, 0.0, 1.0, 1.0), "accuracy": (9, 1.0, 1.0, 1.0), "f1": (9, 1.0, 1.0, 1.0)}
+
+
 def test_cross_validation_picks_lowest_mean_rmse(rows):
     points = tm.grid_points(num_features=(1, 256), reg_params=(0.001,), elastic_nets=(0.0,))
     result = tm.cross_validate(rows, STOP, points=points, parallelism=2, min_doc_freq=1)

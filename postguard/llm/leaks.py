@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, also when slightly changed.
 
-Windows as long as an item are cut wherever a document shares a shingle with it; a window
-that shares none can't be similar. Each window gets a SimHash fingerprint. Fingerprints
+Windows as long as an item are cut where a document shares a shingle with it, and wherever
+enough shared shingles follow, in any order; others can't be similar. Each window gets a SimHash fingerprint. Fingerprints
 are cut into one block more than the bits that may differ, so those within the radius
 agree on a block and a join on blocks finds them all. The exact similarity of the
 shingle counts then decides. All of it is DataFrame operations.
@@ -56,15 +56,24 @@ def _bounded(df: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Item-sized windows of the documents, lined up by each shared shingle."""
+    """Item-sized windows of the documents: lined up by each shared shingle, or full of them.
+
+    The most similar window can always start at a shared shingle: moving the start on to
+    the next one loses nothing in common. So no other starts are needed.
+    """
     marks = known.select("n_words", F.posexplode("hashes").alias("offset", "hash")).distinct()
     shared = (
         docs.select("doc_id", F.posexplode(shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("place", "hash"))
         .join(_bounded(marks), "hash")
-        .select("doc_id", "n_words", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word"))
+        .select("doc_id", "n_words", "place", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word"))
     )
-    path = work_dir(docs.sparkSession, "places")
+    path = work_dir(docs.sparkSession, "shared")
     shared.distinct().write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
+    full = shared.groupBy("doc_id", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places")).select(
+        "doc_id", "n_words", F.explode(_full_starts(F.col("places"), F.col("n_words") - SHINGLE_WORDS + 1)).alias("first_word"))
+    path = work_dir(docs.sparkSession, "places")
+    shared.select("doc_id", "n_words", "first_word").union(full).distinct().write.parquet(path)
     places = docs.sparkSession.read.parquet(path)
     # Only the few documents that share a shingle are cut into words again.
     some = docs.join(_bounded(places.select("doc_id").distinct()), "doc_id", "left_semi")
@@ -77,6 +86,15 @@ def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _full_starts(places: Column, size: Column) -> Column:
+    """Those of the sorted places from which a window of ``size`` shingles has enough others to be similar.
+
+    A window that the document's end cuts short needs the fewest: the similarity's share of ``size``.
+    """
+    more = F.ceil(size * SIMILARITY - 1e-6).cast("int") - 1
+    return bound(places, lambda own: F.filter(own, lambda start, i: F.get(own, i + more) < start + size))
+
+
 def fingerprint(hashes: Column) -> Column:
     """The 64-bit SimHash of an array of 64-bit hashes: bits set in over half of them."""
 

@@ -104,6 +104,16 @@ def test_leaked_items_survive_changes_of_case_and_a_word(spark):
     assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 3)) for r in got} == {(1, 0, 1, 1.0), (2, 2, 90, round(71 / 81, 3))}
 
 
+def test_leaked_items_are_found_with_their_parts_exchanged(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
+    item = [word() for _ in range(80)]
+    around = [word() for _ in range(60)]
+    texts = [(1, " ".join(around + item[40:] + item[:40] + around)), (2, " ".join(item[30:] + item[:30])), (3, " ".join(item[40:] + around + item[:40]))]
+    got = leaks.leaked_items(made.docs(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, round(r.similarity, 3)) for r in got} == {(1, 60, round(72 / 80, 3)), (2, 0, round(72 / 80, 3))}
+
+
 def test_licences_in_another_layout(spark):
     mit = licences.LICENCE_TEXTS["MIT"][0]
     rows = [(1, "Copyright (c) 2020 A. Person\n\n" + mit.upper().replace(" ", "\n")), (2, "Text.\n  licenced under the  Apache Licence, v2.0\nMore."), (3, "No licence"), *made.ODD]

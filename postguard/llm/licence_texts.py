@@ -1,4 +1,45 @@
-"""Texts of short public licences, and the notices by which works name a longer one."""
+"""Texts of public licences, and the notices by which works name one.
+
+Longer texts are files in ``licence_files``, named by their SPDX identifier. The texts of the
+GNU licences don't say whether later versions may be chosen, so they count as ``-only``.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_ADDRESS = r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301\s+USA"
+#: Where the Free Software Foundation was when older copies were made.
+_OLD_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
+
+def _titled(text: str, *titles: str) -> list[str]:
+    """The text by itself and under each title."""
+    return [text, *(f"{title}\n\n{text}" for title in titles)]
+
+
+def _copies(text: str) -> list[str]:
+    """The text as it is usually copied: with or without advice on its use, and with older addresses."""
+    kept = [text]
+    for end in (r"(?<=END OF TERMS AND CONDITIONS)\n", r"\n *END OF TERMS AND CONDITIONS\n", r"\nADDENDUM: How to use"):
+        terms = re.split(end, text, maxsplit=1)[0]
+        kept += [terms] if terms != text else []
+    older = [re.sub(_ADDRESS, address, copy) for copy in kept for address in _OLD_ADDRESSES]
+    return list(dict.fromkeys(kept + older))
+
+
+def _bsd_copies(regents: str, clauses: int) -> list[str]:
+    """The BSD licence with two or three clauses, numbered or not, for any copyright holder or the Regents."""
+    text = regents[regents.index("Redistribution and use"):]
+    if clauses == 2:
+        text = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", text)
+    general = text.replace("the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+    owners = [text, *(general.replace("REGENTS OR", f"COPYRIGHT {name} OR") for name in ("HOLDER", "HOLDERS", "OWNER"))]
+    name = {2: "Simplified", 3: "New"}[clauses]
+    titles = [f"BSD {clauses}-Clause License", f"The BSD {clauses}-Clause License", f"{name} BSD License", f"The {name} BSD License", "BSD License"]
+    return [copy for owner in owners for body in (owner, re.sub(r"(?m)^\d\. ", "* ", owner)) for copy in _titled(body, *titles)]
+
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -10,19 +51,18 @@ _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS A
 
 LICENCE_TEXTS = {
     "MIT": [
-        _MIT_GRANT,
-        "MIT License\n\n" + _MIT_GRANT,
+        *_titled(_MIT_GRANT, "MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "This project is licensed under the MIT License.",
         "SPDX-License-Identifier: MIT",
     ],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.\n\n" + _ISC_DISCLAIMER,
+        *_titled("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.\n\n" + _ISC_DISCLAIMER, "ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
         "SPDX-License-Identifier: ISC",
     ],
     "0BSD": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\n" + _ISC_DISCLAIMER,
+        *_titled("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\n" + _ISC_DISCLAIMER, "BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
         "SPDX-License-Identifier: 0BSD",
     ],
     "Apache-2.0": [
@@ -39,3 +79,11 @@ LICENCE_TEXTS = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
 }
+
+for _file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+    if _file.name.endswith(".txt"):
+        _name, _text = _file.name.removesuffix(".txt"), _file.read_text("utf-8")
+        LICENCE_TEXTS.setdefault(_name, [f"SPDX-License-Identifier: {_name}"]).extend(_copies(_text))
+        if _name == "BSD-3-Clause":
+            LICENCE_TEXTS[_name] += _bsd_copies(_text, 3)
+            LICENCE_TEXTS["BSD-2-Clause"] = ["SPDX-License-Identifier: BSD-2-Clause", *_bsd_copies(_text, 2)]

@@ -20,12 +20,13 @@ SPELLINGS = {
     r"is(?=(e[ds]?|ing|ation)\b)": "iz",
     r"our\b": "or",
     r"\bv(?=\d)": "version ",
+    r"\bhttps\b": "http",
 }
 
 
 def normal_form(text: Column) -> Column:
     """Lower-case words without copyright lines, in one spelling; lines stay apart."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", "")
+    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*((copyright|\(c\)|©)[^\n]*(\d{4}|yyyy)[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$", "")
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, common in SPELLINGS.items():
         words = F.regexp_replace(words, spelling, common)

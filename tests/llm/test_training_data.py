@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -121,6 +122,21 @@ def test_licences_in_another_layout(spark):
     assert {(r.doc_id, r.licence, r.whole_text, r.n_lines) for r in got} == {(1, "MIT", True, 0), (2, "Apache-2.0", False, 1)}
 
 
+def test_whole_licences_are_named(spark):
+    texts = {f.stem: f.read_text() for f in Path(licences.__file__).with_name("licence_files").glob("*.txt")}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0-only"]
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2021, A. Person\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].split("reserved.\n")[1].replace(
+        "the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+    copies = [
+        ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n" + licences.LICENCE_TEXTS["MIT"][0]), ("BSD-3-Clause", bsd),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. Person")), ("Apache-2.0", apache.split("   APPENDIX")[0]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:")), *texts.items(),
+    ]
+    got = licences.find_licences(made.docs(spark, [(i, text) for i, (_, text) in enumerate(copies)]), licences.known_licences(spark)).where("whole_text").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(copies)]
+
+
 def test_shards_are_even_and_moves_few(spark):
     sizes = np.random.default_rng(5).integers(1, 1000, 512)
     first = shards.rebalanced(np.arange(512) % 8, sizes, 8)

@@ -86,6 +86,23 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
         *KEY, F.coalesce("call.turn", "result.turn").alias("turn"), "step", F.coalesce(trouble, "checked.problem").alias("problem"), "checked.message")
 
 
+def plain_messages(turns: DataFrame) -> DataFrame:
+    """Turns that neither call a tool nor bring a result, in the columns of :func:`link_calls`.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``message`` is the role and content
+    as canonical JSON; ``call_id``, ``step`` and ``problem`` are null.
+    """
+
+    @F.pandas_udf("string")
+    def message(role: pd.Series, text: pd.Series) -> pd.Series:
+        return pd.Series([canonical({"content": t, "role": r}) for r, t in zip(role, text, strict=True)], dtype=object)
+
+    none = F.lit(None)
+    return turns.select(
+        "conv_id", none.cast("string").alias("call_id"), "turn", none.cast("int").alias("step"), none.cast("string").alias("problem"),
+        message("role", "text").alias("message"))
+
+
 def _exchange(tool: str | None, arguments: str | None, content: str | None, call_id: str, schemas: dict[str, dict]) -> tuple[str | None, str]:
     try:
         value = json.loads(arguments or "{}")

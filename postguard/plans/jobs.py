@@ -121,13 +121,17 @@ def binarize_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table: text, class and label of each corpus line with tokens."""
-    return co.training_rows(_lines(spark, folder))
+    """The training table, written and read back: text, class and label of each corpus line with tokens."""
+    path = work_dir(spark, "training-rows")
+    co.training_rows(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Suspect corpus lines, which training uses all the same."""
-    return co.quarantine_corpus_lines(_lines(spark, folder))
+    """Suspect corpus lines, which training uses all the same, written to a side table and read back."""
+    path = work_dir(spark, "quarantined-lines")
+    co.quarantine_corpus_lines(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:

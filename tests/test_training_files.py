@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from postguard.operators.splits import random_holdout_split
+from postguard.plans import jobs
 from postguard.plans.text_model import GridPoint, grid_points
 from postguard.plans.training import train_from_text_files
+from postguard.session import shared_dir
 from postguard.sources.models import latest_model_path
 from postguard.sources.tables import stop_word_list
 
@@ -25,6 +28,12 @@ def test_text_files_give_a_published_model(spark, scratch):
     assert latest_model_path(spark, f"{scratch}/nothing") is None
 
 
+@pytest.mark.parametrize("job", [jobs.training_rows, jobs.quarantine_corpus_lines])
+def test_corpus_tables_are_written(spark, data_root, job):
+    files = job(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all(shared_dir(spark).removeprefix("file:") in f for f in files)
+
+
 def test_three_parts_have_their_sizes(spark):
     parts = random_holdout_split(spark.range(20000), (60, 20, 20), names=("a", "b", "c")).groupBy("part").count().collect()
     assert all(abs(r["count"] / 20000 - {"a": 0.6}.get(r["part"], 0.2)) < 0.02 for r in parts) and len(parts) == 3

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postguard.llm import byte_bpe, leaks, licences, quality, repeats, shards, simhash, token_files, vectors
+from postguard.llm import byte_bpe, leaks, licences, mixing, phrases, quality, repeats, shards, simhash, token_files, vectors
 from postguard.session import work_dir
 
 #: Shards that the documents are spread over.
 SHARDS = 8
+#: Weights of sources in the mix, in turn, and its size as a share of all words.
+MIX_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +94,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
     scored = quality.score(_table(spark, folder, "documents"), quality_model(spark, folder))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a weighted mix of all sources, and return how many words of each document it took."""
+    docs = _table(spark, folder, "documents")
+    parts = mixing.part_sizes(docs)
+    sizes = mixing.source_sizes(parts)
+    weights = [MIX_WEIGHTS[i % len(MIX_WEIGHTS)] for i in range(len(sizes))]
+    targets = dict(zip(sizes, mixing.target_words(list(sizes.values()), weights, MIX_SHARE * sum(sizes.values())), strict=True))
+    path = work_dir(spark, "mix")
+    mixing.write_mix(docs, parts, targets, path)
+    taken = spark.read.parquet(path).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    sources = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "of string, source_size long, target double")
+    sized = docs.select(F.col("doc_id").cast("long"), "source", mixing.word_count(F.col("text")).alias("size"))
+    found = sized.join(sources, F.col("source").eqNullSafe(F.col("of")), "left").join(taken, "doc_id", "left")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best fixed phrases of each language."""
+    return phrases.find_phrases(_table(spark, folder, "documents"))

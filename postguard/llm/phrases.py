@@ -18,8 +18,8 @@ from pyspark.sql.window import Window
 
 from postguard.session import shared_dir, work_dir
 
-#: Signs and line breaks that no phrase goes across.
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+#: A word: anything but blanks, and the signs and line breaks that no phrase goes across.
+WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]++"
 #: Scores are the share of its parts' chances that a phrase makes up, in millionths.
 SCALE = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -33,19 +33,18 @@ def run_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> Data
     ``docs`` has ``lang`` and ``text``. Runs are joined with blanks. A row of size 0 for each
     language has the number of all words.
     """
-    pieces = docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"),
-        F.explode(F.split(F.translate("text", _UPPER, _LOWER), PIECE_ENDS)).alias("piece"))
-    words = F.filter(F.split("piece", r"[\x20\x09]+"), lambda w: w != "")
+    blanks = F.regexp_replace(F.translate("text", _UPPER + "\t", _LOWER + " "), " {2,}", " ")
     # From each word on, the longest run; shorter ones stand at the end of a piece.
-    runs = F.get(F.transform(F.array(words), lambda own: F.transform(own, lambda _, i: F.array_join(F.slice(own, i + 1, max_words), " "))), F.lit(0))
-    level = pieces.select("lang", F.explode(runs).alias("run")).groupBy("lang", "run").agg(F.count("*").alias("n"))
-    found = []
-    for size in range(max_words, 0, -1):
-        if size < max_words:  # what flows out of a node, and ends there
-            level = level.groupBy("lang", _words(F.col("run"), size).alias("run")).agg(F.sum("n").alias("n"))
+    longest = F.regexp_extract_all(blanks, F.lit(rf"(?=({WORD}(?: {WORD}){{0,{max_words - 1}}}+)){WORD}"), F.lit(1))
+    runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(longest).alias("run"))
+    path = work_dir(docs.sparkSession, "longest-runs")
+    runs.groupBy("lang", "run").agg(F.count("*").alias("n")).write.parquet(path)
+    longest = docs.sparkSession.read.parquet(path)
+    found = [longest.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("run"), F.lit(0).alias("size"), "n")]
+    for size in range(1, max_words + 1):
+        # What flows out of a node, and what ends there.
+        level = longest if size == max_words else longest.groupBy("lang", _words(F.col("run"), size).alias("run")).agg(F.sum("n").alias("n"))
         found.append(level.where(F.col("n") >= min_count).select("lang", "run", _size(F.col("run")).alias("size"), "n").where(F.col("size") == size))
-    found.append(level.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("run"), F.lit(0).alias("size"), "n"))
     return reduce(DataFrame.union, found)
 
 

@@ -118,20 +118,23 @@ def evaluate_saved_model(lines: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def annotation_training_rows(annotations: DataFrame) -> DataFrame:
-    """Resolved annotations as training rows: cleaned text, class, label and hold-out part.
+def annotated_rows(annotations: DataFrame) -> DataFrame:
+    """Each post's latest annotation, if it has a class, as a training row: ``post_id``, ``text``, ``type``, ``label``.
 
-    The class is a column, so no token is cut from the text; noise tokens are
-    still removed.
+    The class is a column, so no token is cut from the text; noise tokens are still removed.
     """
     labels = an.latest_annotations(annotations).filter(F.col("class").isNotNull())
-    rows = labels.select(
+    return labels.select(
         "post_id",
         tx.drop_noise(tx.tokens("text")).alias("text"),
         F.col("class").alias("type"),
         tx.label_of("class").alias("label"),
     )
-    return sp.hash_holdout_split(rows, key="post_id")
+
+
+def annotation_training_rows(annotations: DataFrame) -> DataFrame:
+    """Resolved annotations as training rows, with their hold-out part."""
+    return sp.hash_holdout_split(annotated_rows(annotations), key="post_id")
 
 
 def train_from_annotations(

@@ -27,28 +27,36 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def publish_model(spark: SparkSession, model: PipelineModel, root: str, version: int | None = None) -> str:
+def publish_model(spark: SparkSession, model: PipelineModel, root: str, version: int | None = None, about: DataFrame | None = None) -> str:
     """Save ``model`` as a new version under ``root`` and mark it complete.
 
     Versions are folders ``v=<number>``; the completion marker is written
-    after the model, so readers never see a partial version.
+    after the model, so readers never see a partial version. What an attempt that broke off left there is
+    replaced. ``about`` is a small table to keep with the model.
     """
     version = int(time.time() * 1000) if version is None else int(version)
     path = f"{root.rstrip('/')}/v={version:015d}"
-    model.write().save(path)
+    model.write().overwrite().save(path)
+    if about is not None:
+        about.coalesce(1).write.parquet(f"{path}/about")
     spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.parquet(f"{path}/_published")
     return path
 
 
-def latest_model_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest completely published version under ``root``, or None."""
+def model_uid(spark: SparkSession, path: str) -> str:
+    """The identifier of the model saved at ``path``; each fit has its own."""
+    return spark.read.schema("uid string").json(f"{path.rstrip('/')}/metadata").first()["uid"]
+
+
+def latest_model_path(spark: SparkSession, root: str, upto: int | None = None) -> str | None:
+    """Path of the newest completely published version under ``root``, or None; ``upto`` leaves out later ones."""
     try:
         markers: DataFrame = spark.read.parquet(f"{root.rstrip('/')}/v=*/_published")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    row = markers.agg(F.max("version")).first()
+    row = markers.where(F.lit(upto is None) | (F.col("version") <= F.lit(upto))).agg(F.max("version")).first()
     if row is None or row[0] is None:
         return None
     return f"{root.rstrip('/')}/v={int(row[0]):015d}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,19 +35,25 @@ def run_batches(
     ``num_batches`` of None runs until the input ends (available-now trigger)
     or ``timeout`` seconds pass; otherwise it must be at least 1. ``trigger``
     defaults to available-now; pass ``{"processingTime": "60 seconds"}`` for a
-    live feed. ``handle`` may return True to stop after the batch it was given.
+    live feed. ``handle`` may return True to stop after the batch it was given. An error
+    that it raises ends the run and is raised again here.
     """
     if num_batches is not None and num_batches < 1:
         raise ValueError("num_batches must be at least 1, or None for no limit")
     done = {"batches": 0, "last": -1}
     reached = threading.Event()
+    failed: list[Exception] = []
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         if reached.is_set():
             raise BatchLimitReached(_STOP_MARK)
         if batch.isEmpty():
             return
-        enough = handle(batch, batch_id)
+        try:
+            enough = handle(batch, batch_id)
+        except Exception as err:
+            failed.append(err)
+            raise
         done["batches"] += 1
         done["last"] = batch_id
         if enough or done["batches"] == num_batches:
@@ -54,7 +61,10 @@ def run_batches(
 
     writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    _await(query, reached, timeout, lambda: done["last"])
+    try:
+        _await(query, reached, timeout, lambda: done["last"])
+    except StreamingQueryException as err:
+        raise failed[0] if failed else err
     return done["batches"]
 
 

@@ -1,4 +1,4 @@
-"""Windowed views of the post feed: arrival-time tags and event-time counts."""
+"""Windowed views of the post feed by arrival time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = "60 seconds"
-LATENESS = "10 minutes"
 
 
 def tag_arrival_windows(posts: DataFrame, ts: str = "arrived_at", length: str = WINDOW) -> DataFrame:
@@ -19,25 +18,6 @@ def tag_arrival_windows(posts: DataFrame, ts: str = "arrived_at", length: str =
     return posts.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
-def event_time_counts(
-    posts: DataFrame, ts: str = "created_at", length: str = WINDOW, lateness: str = LATENESS
-) -> DataFrame:
-    """Posts per tumbling window of writing time, for append-mode streaming.
-
-    The watermark trails the largest ``ts`` seen by ``lateness``; a window is
-    emitted once, when the watermark passes its end, and its state is then
-    dropped, so state stays bounded. Rows for already-closed windows are
-    dropped as too late.
-    """
-    w = F.window(ts, length)
-    return (
-        posts.withWatermark(ts, lateness)
-        .groupBy(w.alias("w"))
-        .agg(F.count(F.lit(1)).alias("posts"))
-        .select(F.col("w.start").alias("window_start"), "posts")
-    )
-
-
 def window_counts(flagged: DataFrame) -> DataFrame:
     """Delivered, scorable and flagged rows per arrival window, for one batch or table.
 

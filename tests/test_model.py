@@ -103,7 +103,7 @@ def test_stream_verdicts_equal_batch_verdicts(spark, model, scratch):
     out, ck = f"{scratch}/verdicts", f"{scratch}/ck"
     first = classify_stream(post_stream(spark, feed), ModelSource(spark, model_dir), out, ck, num_batches=2)
     rest = classify_stream(post_stream(spark, feed), ModelSource(spark, model_dir), out, ck)
-    assert first["batches"] == 2 and rest["batches"] == 2
+    assert first["windows"] + rest["windows"] == 16 and first["windows"] > 0
     streamed = sorted(read_stream_verdicts(spark, out).select("original", "result").collect())
     table = spark.createDataFrame(posts, POST_SCHEMA)
     batch = sorted(sc.classify_posts(model, table).select("original", "result").collect())

@@ -13,7 +13,7 @@ from postguard.sources import models as ms
 from postguard.sources.tables import POST_SCHEMA
 from postguard.streaming import reports as rp
 from postguard.streaming.bounded import run_windows
-from postguard.streaming.classify import ModelSource, classify_windows, read_stream_verdicts
+from postguard.streaming.classify import ModelSource, classify_stream, read_stream_verdicts
 from postguard.streaming.sinks import batch_log_writer, read_batch_log, write_batches
 from postguard.streaming.source import post_stream
 
@@ -75,7 +75,7 @@ def test_feed_without_scorable_posts_gives_no_verdicts(spark, scratch):
     rows = spark.createDataFrame([("good day", 0.0), ("bad day", 1.0)] * 5, "text string, label double")
     model = ms.save_model(tm.fit_text_model(rows, ["the"], num_features=50), f"{scratch}/model")
     land(spark, f"{scratch}/feed", "a", {1: 0}, text="naïve")
-    assert classify_windows(post_stream(spark, f"{scratch}/feed"), ModelSource(spark, model), f"{scratch}/out", f"{scratch}/ck", 1) == 1
+    assert classify_stream(post_stream(spark, f"{scratch}/feed"), ModelSource(spark, model), f"{scratch}/out", f"{scratch}/ck", 1)["windows"] == 1
     assert read_stream_verdicts(spark, f"{scratch}/out").collect() == []
 
 

@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 #: How a text is split before merging: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts up to this many characters are encoded in one piece.
-LEAF_CHARS = 1 << 16
+LEAF_CHARS = 2000
 #: Characters on each side of a cut that are looked at first.
 WINDOW_CHARS = 64
 _WORD_END = re.compile(r"(?<=\S)(?= )")
+#: Runs of white space from this length on are too much for the split pattern.
+LONG_BLANKS = 100_000
+_BLANKS = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_BLANKS},}}")
 
 
 def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
@@ -41,10 +44,22 @@ def encoder(path: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(file.readlines()), special_tokens={})
 
 
+def _ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text in one piece. Very long white space is cut out as the pattern would: all but what stands before a word."""
+    if len(text) < LONG_BLANKS:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
     """The ids of a whole text, as unsigned 32-bit integers."""
     if len(text) <= leaf:
-        return np.array(encoding.encode_ordinary(text), "<u4")
+        return np.array(_ids(encoding, text), "<u4")
     half = len(text) // 2
     return _join(encoding, text, half, encode_text(encoding, text[:half], leaf), encode_text(encoding, text[half:], leaf))
 
@@ -59,9 +74,9 @@ def _join(encoding: tiktoken.Encoding, text: str, cut: int, left: np.ndarray, ri
         if start is not None and end is not None:
             break
         reach *= 2
-    before = len(left) - len(encoding.encode_ordinary(text[start:cut]))
-    after = len(encoding.encode_ordinary(text[cut:end]))
-    return np.concatenate([left[:before], np.array(encoding.encode_ordinary(text[start:end]), "<u4"), right[after:]])
+    before = len(left) - len(_ids(encoding, text[start:cut]))
+    after = len(_ids(encoding, text[cut:end]))
+    return np.concatenate([left[:before], np.array(_ids(encoding, text[start:end]), "<u4"), right[after:]])
 
 
 def decode_ids(encoding: tiktoken.Encoding, ids: np.ndarray, leaf: int = LEAF_CHARS) -> bytes:

@@ -9,6 +9,9 @@ shingle counts then decides. All of it is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +35,14 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Returns the
     best window of each pair with a similarity of at least 0.8: ``doc_id``, ``item_id``,
     ``first_word`` (from 0) and ``similarity``. Case, punctuation and white space don't count.
-    Rows without id or text are skipped, and so are items of fewer than five words, which
-    anyone might write. Repeated rows count once; an id that stands for several texts gets
+    Items of fewer than five words are found where they stand word for word. Rows without id or
+    text are skipped, and so are items without words. Repeated rows count once; an id that stands for several texts gets
     the best match of any of them.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "items")
     known = items.select("item_id", plain_words(F.col("text")).alias("words")).where("item_id is not null")
+    short = known.where(F.size("words").between(1, SHINGLE_WORDS - 1))
     known = known.withColumn("hashes", shingle_hashes(F.col("words"), SHINGLE_WORDS)).where("size(hashes) > 0")
     known.select("item_id", F.size("words").alias("n_words"), "hashes").dropDuplicates().write.parquet(path)
     known = spark.read.parquet(path)
@@ -47,7 +51,19 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     path = work_dir(spark, "windows")
     windows.write.parquet(path)
     windows = spark.read.parquet(path)
-    return _verified(_within_radius(windows, known), windows, known)
+    found = _verified(_within_radius(windows, known), windows, known)
+    return reduce(DataFrame.union, _short_items(docs, short), found)
+
+
+def _short_items(docs: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
+    """Where the words of short items stand in the documents, for each length that there is."""
+    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
+    for length in lengths:
+        wanted = items.where(F.size("words") == length).select("item_id", shingle_hashes(F.col("words"), length)[0].alias("hash")).distinct()
+        runs = docs.where("doc_id is not null").select("doc_id", F.posexplode(shingle_hashes(plain_words(F.col("text")), length)).alias("place", "hash"))
+        # Only the first place counts, so common words are one row for each document.
+        first = runs.groupBy("doc_id", "hash").agg(F.min("place").alias("first_word"))
+        yield first.join(wanted, "hash").select("doc_id", "item_id", "first_word", F.lit(1.0))
 
 
 def _bounded(df: DataFrame) -> DataFrame:

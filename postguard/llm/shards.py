@@ -94,13 +94,14 @@ def place(records: DataFrame, slot_map: SlotMap, version: int, totals: DataFrame
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0 without gaps.
 
     ``records`` has ``doc_id`` and ``virtual_slot``. Places follow the virtual slot, then the
-    id; ties, such as repeated rows, get neighbouring places in any order.
+    id; ties, such as repeated rows, get neighbouring places in any order. Other columns are kept, but
+    that ``shard`` and ``slot`` are replaced.
     """
     shards = slot_map.spark.read.parquet(f"{slot_map.path}/version={version}")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.join(shards, "virtual_slot").select("virtual_slot", "shard", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("start"))
     inside = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id"))
-    return (
-        records.withColumn("inside", inside).join(F.broadcast(starts), "virtual_slot")  # at most one row for each slot
-        .withColumn("slot", (F.col("start") + F.col("inside") - 1).cast("long")).drop("inside", "start")
-    )
+    rows = records.select(F.struct("*").alias("record"), "virtual_slot", inside.alias("inside"))
+    kept = [F.col("record")[name].alias(name) for name in records.columns if name not in ("shard", "slot")]
+    return rows.join(F.broadcast(starts), "virtual_slot").select(  # at most one row for each slot
+        *kept, "shard", (F.col("start") + F.col("inside") - 1).cast("long").alias("slot"))

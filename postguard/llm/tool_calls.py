@@ -8,6 +8,7 @@ checked against the tool's schema, and each exchange becomes one line of canonic
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,32 +22,64 @@ _TYPES = {
 }
 
 
+#: Keywords of a schema that say nothing about which values are right.
+_REMARKS = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}
+_LIMITS = {
+    "enum": lambda value, allowed: value in allowed,
+    "const": lambda value, only: value == only,
+    "minimum": lambda value, least: not _is(value, "number") or value >= least,
+    "maximum": lambda value, most: not _is(value, "number") or value <= most,
+    "exclusiveMinimum": lambda value, least: not _is(value, "number") or value > least,
+    "exclusiveMaximum": lambda value, most: not _is(value, "number") or value < most,
+    "minLength": lambda value, least: not isinstance(value, str) or len(value) >= least,
+    "maxLength": lambda value, most: not isinstance(value, str) or len(value) <= most,
+    "pattern": lambda value, pattern: not isinstance(value, str) or re.search(pattern, value) is not None,
+    "minItems": lambda value, least: not isinstance(value, list) or len(value) >= least,
+    "maxItems": lambda value, most: not isinstance(value, list) or len(value) <= most,
+}
+_PARTS = {"type", "properties", "required", "additionalProperties", "items", "anyOf"}
+
+
 def problem(arguments: object, schema: dict | None) -> str | None:
     """What is wrong with a call's arguments, or None.
 
-    Of JSON Schema it knows ``type``, ``enum``, ``properties``, ``required``,
-    ``additionalProperties`` (false) and ``items``. A reference to a result fits any type.
+    Of JSON Schema it knows ``type``, ``enum``, ``const``, ``anyOf``, ``properties``, ``required``, ``additionalProperties``,
+    ``items``, ``pattern``, and the limits of numbers, lengths and items. Any other keyword is a
+    problem itself, as nobody checked it. A reference to a result fits any type.
     """
     if schema is None:
         return "unknown tool"
     return _mismatch(arguments, {"type": "object", **schema}, "arguments")
 
 
-def _mismatch(value: object, schema: dict, where: str) -> str | None:
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, _TYPES.get(kind, ())) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def _mismatch(value: object, schema: dict | bool, where: str) -> str | None:
+    if isinstance(schema, bool):
+        return None if schema else f"{where}: not allowed"
+    unknown = sorted(set(schema) - _PARTS - _REMARKS - set(_LIMITS))
+    if unknown:
+        return f"{where}: can't check {unknown[0]}"
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{where}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{where}: not an allowed value"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{where}: not of type {' or '.join(kinds)}"
+    for name, holds in _LIMITS.items():
+        if name in schema and not holds(value, schema[name]):
+            return f"{where}: not an allowed value" if name in ("enum", "const") else f"{where}: breaks {name} {schema[name]}"
+    if "anyOf" in schema and all(_mismatch(value, choice, where) for choice in schema["anyOf"]):
+        return f"{where}: fits none of anyOf"
     found = []
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         found += [f"{where}: {name} is missing" for name in schema.get("required", []) if name not in value]
-        if schema.get("additionalProperties") is False:
+        if others is False:
             found += [f"{where}: {name} is not known" for name in sorted(set(value) - set(known))]
-        found += [_mismatch(value[name], known[name], f"{where}.{name}") for name in sorted(set(value) & set(known))]
+        found += [_mismatch(value[name], known.get(name, others), f"{where}.{name}") for name in sorted(value)]
     if isinstance(value, list) and "items" in schema:
         found += [_mismatch(v, schema["items"], f"{where}[{i}]") for i, v in enumerate(value)]
     return next((f for f in found if f), None)
@@ -107,9 +140,11 @@ def _exchange(tool: str | None, arguments: str | None, content: str | None, call
     try:
         value = json.loads(arguments or "{}")
         wrong = problem(value, schemas.get(tool))
-    except ValueError:
-        value, wrong = arguments, "arguments: not JSON"
-    return wrong, canonical({"arguments": value, "id": call_id, "result": content, "tool": tool})
+        message = canonical({"arguments": value, "id": call_id, "result": content, "tool": tool})
+    except (ValueError, RecursionError) as err:  # what can't be read stays as it is
+        wrong = "arguments: nested too deeply" if isinstance(err, RecursionError) else "arguments: not JSON"
+        message = canonical({"arguments": arguments, "id": call_id, "result": content, "tool": tool})
+    return wrong, message
 
 
 def _needed(arguments: Column) -> Column:

@@ -102,7 +102,14 @@ def test_leaked_items_survive_changes_of_case_and_a_word(spark):
         (3, " ".join(items[3][1].split()[:40])), (4, " ".join(word() for _ in range(500))), (5, "too short"), *made.ODD,
     ]
     got = leaks.leaked_items(made.docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 3)) for r in got} == {(1, 0, 1, 1.0), (2, 2, 90, round(71 / 81, 3))}
+    assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 3)) for r in got} == {(1, 0, 1, 1.0), (2, 2, 90, round(71 / 81, 3)), (5, 50, 0, 1.0)}
+
+
+def test_short_items_and_those_without_blanks_are_found(spark):
+    items = [(1, "What is seven?"), (2, "日本の首都はどこですか"), (3, "?!"), (4, "gone")]
+    texts = [(1, "so what is  SEVEN what is seven"), (2, "x。日本の首都はどこですか。y"), (3, "what is it, seven"), *made.ODD]
+    got = leaks.leaked_items(made.docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.similarity) for r in got} == {(1, 1, 1, 1.0), (2, 2, 1, 1.0)}
 
 
 def test_leaked_items_are_found_with_their_parts_exchanged(spark):
@@ -182,6 +189,20 @@ def test_joined_halves_encode_as_the_whole_text():
         assert byte_bpe.decode_ids(encoding, ids, leaf=2) == text.encode()
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_very_long_white_space(blank, monkeypatch):
+    encoding = byte_bpe.encoder(RANKS)
+    texts = [f"a{blank * 300}b", blank * 300, f"{blank * 300}\n", f"a {blank * 300} 'b{blank * 200}"]
+    whole = [encoding.encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(byte_bpe, "LONG_BLANKS", 100)
+    monkeypatch.setattr(byte_bpe, "_BLANKS", byte_bpe.re.compile(r"\s{100,}"))
+    assert [byte_bpe._ids(encoding, t) for t in texts] == whole
+    assert [byte_bpe.encode_text(encoding, t, leaf=50).tolist() for t in texts] == whole
+    monkeypatch.undo()
+    text = f"word{blank * 2_000_000}word"
+    assert byte_bpe.decode_ids(encoding, byte_bpe.encode_text(encoding, text)) == text.encode()
+
+
 def test_bpe_of_odd_rows(spark):
     got = byte_bpe.decode(byte_bpe.encode(made.docs(spark, made.ODD), RANKS), RANKS).collect()
     assert sorted((r.doc_id or 0, bytes(r.decoded)) for r in got) == sorted((i or 0, (t or "").encode()) for i, t in made.ODD)
@@ -222,6 +243,30 @@ def test_tool_calls_run_in_order_with_checked_arguments(spark):
         (1, "e"): "needs a result that never comes", (2, "a"): "unknown tool", (2, "b"): "arguments: not JSON", (2, "z"): "result without a call"}
 
 
+def test_arguments_are_checked_against_common_schemas():
+    # Schemas and arguments made up for this test.
+    wrong = lambda schema, value: tool_calls.problem({"x": value}, {"properties": {"x": schema}})
+    assert wrong({"type": ["string", "null"]}, None) is None
+    assert wrong({"type": ["string", "null"]}, 5) == "arguments.x: not of type string or null"
+    assert wrong({"type": "word"}, 5) == "arguments.x: not of type word"
+    assert wrong({"type": "integer", "minimum": 3}, 2) == "arguments.x: breaks minimum 3"
+    assert wrong({"pattern": "^a"}, "ba") == "arguments.x: breaks pattern ^a"
+    assert wrong({"anyOf": [{"type": "string"}, {"maximum": 3}]}, 5) == "arguments.x: fits none of anyOf"
+    assert wrong({"$ref": "#/other", "title": "x"}, 5) == "arguments.x: can't check $ref"
+    assert wrong({"additionalProperties": {"type": "string"}}, {"a": 5}) == "arguments.x.a: not of type string"
+    deep = "[" * 100_000 + "]" * 100_000
+    assert tool_calls._exchange("t", f'{{"x": {deep}}}', None, "a", {"t": {}})[0] == "arguments: nested too deeply"
+
+
+def test_placed_records_keep_their_columns(spark, scratch):
+    rows = spark.createDataFrame([(i, 10, "a", "b", "c") for i in range(50)], "doc_id long, size long, start string, inside string, shard string")
+    rows = shards.with_virtual_slot(rows)
+    totals, slots = shards.slot_totals(rows), shards.SlotMap(spark, f"{scratch}/map")
+    got = shards.place(rows, slots, slots.create(3), totals).collect()
+    assert {(r.start, r.inside) for r in got} == {("a", "b")} and {r.shard for r in got} == {0, 1, 2}
+    assert all(sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got))) for s in range(3))
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     labels = labels.selectExpr("doc_id", "quality as label")

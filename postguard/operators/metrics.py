@@ -6,6 +6,7 @@ task, one tiny final merge.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +85,33 @@ def threshold_report(df: DataFrame, steps: int = 20, label: str = "label", proba
     return df.agg(F.array(*levels).alias("levels")).select(F.inline("levels")).select(
         "*", F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "positives").alias("recall")
     )
+
+
+def error_bounds(df: DataFrame, redraws: int = 10_000, level: float = 0.95, seed: int = 0) -> DataFrame:
+    """Accuracy, precision, recall and RMSE, with the limits of the middle ``level`` of their values in other samples.
+
+    Such samples are the rows drawn again with replacement. As these measures depend only on how
+    many rows have which label and prediction, it is enough to draw those four counts. So the table is read once, and equal
+    tables give equal bounds. Returns ``metric``, ``rows`` (those it is taken over), ``value``, ``lower`` and
+    ``upper``; without rows, the last three are NULL.
+    """
+    flagged, positive = F.col("prediction") == 1.0, F.col("label") == 1.0
+    kinds = (flagged & positive, flagged & ~positive, ~flagged & positive, ~flagged & ~positive)
+    counts = np.array(df.agg(*[F.count_if(kind) for kind in kinds]).first(), np.int64)
+    n = int(counts.sum())
+    drawn = np.random.default_rng(seed).multinomial(n, counts / max(n, 1), redraws) if n else np.zeros((1, 4), np.int64)
+
+    def measures(c: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        hits, false, missed, rest = c.T
+        total = hits + false + missed + rest
+        return {"accuracy": (hits + rest, total), "precision": (hits, hits + false), "recall": (hits, hits + missed), "rmse": (false + missed, total)}
+
+    report, again = [], measures(drawn)
+    for metric, (part, whole) in measures(counts[None, :]).items():
+        rows, values = int(whole[0]), (None, None, None)
+        if rows:
+            others = again[metric][0][again[metric][1] > 0] / again[metric][1][again[metric][1] > 0]
+            values = (part[0] / rows, *np.quantile(others, [(1 - level) / 2, (1 + level) / 2]))
+            values = tuple(float(np.sqrt(v) if metric == "rmse" else v) for v in values)
+        report.append((metric, rows, *values))
+    return df.sparkSession.createDataFrame(report, "metric string, rows long, value double, lower double, upper double")

@@ -23,9 +23,11 @@ from postguard.operators import features as fe
 from postguard.operators import metrics as me
 from postguard.operators import posts as po
 from postguard.operators import splits as sp
+from postguard.plans import calibration as cal
 from postguard.plans import scoring as sc
 from postguard.plans import text_model as tm
 from postguard.plans import training as tr
+from postguard.plans.idf_store import IdfStore
 from postguard.session import work_dir
 from postguard.sources import models as ms
 from postguard.sources import tables as tb
@@ -183,6 +185,14 @@ def _idf(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return counts, fe.idf_weights(counts, filtered.count())
 
 
+def idf_weights_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Word weights as of each day, from stored counts of the corpus and of the posts annotated since."""
+    store = IdfStore(spark, work_dir(spark, "document-counts"), _stop_words(spark, folder))
+    store.start(_training(spark, folder))
+    store.add_annotated(_annotations(spark, folder))
+    return store.weights()
+
+
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and inverse document frequency per hash bucket."""
     return _idf(spark, folder)[1]
@@ -289,6 +299,33 @@ def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("line_id", "part", "label", sc.probability_of_positive().alias("probability"), "prediction")
 
 
+def _train_part(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.hash_holdout_split(_training(spark, folder)).filter(F.col("part") == "train")
+
+
+def calibrated_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain and calibrated probability of each hold-out row, from a model saved with its calibration."""
+    model = cal.fit_calibrated_model(_train_part(spark, folder), _stop_words(spark, folder))
+    path = ms.save_model(model, work_dir(spark, "calibrated-model"))
+    test = sp.hash_holdout_split(_training(spark, folder)).filter(F.col("part") == "test")
+    return ms.load_model(path).transform(test).select("line_id", "label", sc.probability_of_positive().alias("probability"), "calibrated")
+
+
+def false_flag_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words go with harmless texts being flagged, to find unfair bias before publishing a model."""
+    return cal.false_flag_words(_train_part(spark, folder), _stop_words(spark, folder))
+
+
+def publish_better_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain with the crowd's annotations, and publish the result only if it isn't worse on hold-out rows."""
+    corpus = sp.hash_holdout_split(_training(spark, folder)).select("text", "label", "part", F.lit("corpus").alias("source"))
+    crowd = tr.annotation_training_rows(_annotations(spark, folder)).select("text", "label", "part", F.lit("annotations").alias("source"))
+    stop_words, root = _stop_words(spark, folder), work_dir(spark, "published")
+    ms.publish_model(spark, tm.fit_text_model(corpus.where("part = 'train'"), stop_words), root, version=1)
+    candidate = tm.fit_text_model(corpus.union(crowd).where("part = 'train'"), stop_words)
+    return tr.publish_if_not_worse(spark, candidate, root, corpus.union(crowd).where("part = 'test'"), ("corpus", "annotations"))
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -428,6 +465,11 @@ def posts_to_annotate_next(spark: SparkSession, folder: str, k: int = 100) -> Da
     return sc.least_certain_texts(_model(spark, folder), _posts(spark, folder), _annotations(spark, folder), k)
 
 
+def metric_error_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out figures of the saved model with 95% bounds, to tell a real change from chance."""
+    return me.error_bounds(predict_probabilities(spark, folder))
+
+
 def flag_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall on the hold-out at each threshold, to choose how strictly to flag."""
     return me.threshold_report(predict_probabilities(spark, folder))

@@ -147,7 +147,7 @@ def flag_explanations(model: PipelineModel, posts: DataFrame) -> DataFrame:
     weight comes from running it by itself through the model's hashing and IDF stages.
     Repeated deliveries count once; posts without words give no row.
     """
-    _, _, hasher, idf, regression = model.stages
+    _, _, hasher, idf, regression = model.stages[:5]
     rows = po.scoring_rows(posts).dropDuplicates(["post_id", "arrived_at"])
     flagged = model.transform(rows.withColumnRenamed("clean", "text")).filter("prediction = 1.0")
     words = flagged.select(

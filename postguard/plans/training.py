@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,3 +153,25 @@ def train_from_annotations(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         "test_rows", "correct", "incorrect", "accuracy_pct",
     )
+
+
+def publish_if_not_worse(
+    spark: SparkSession, candidate: PipelineModel, root: str, test: DataFrame, sources: Sequence[str]
+) -> DataFrame:
+    """Publish ``candidate`` under ``root`` if it is right on at least as many test rows as the newest model there.
+
+    ``test`` has ``text``, ``label`` and ``source``. Returns, for each of ``sources``, ``rows`` and how many of them both models, only one of
+    them, or neither got right, and whether the candidate was published.
+    """
+    published = ms.load_model(ms.latest_model_path(spark, root))
+    first = sc.predict(published, test).withColumn("old", F.col("prediction") == F.col("label")).drop("probability", "prediction")
+    both = sc.predict(candidate, first).withColumn("new", F.col("prediction") == F.col("label"))
+    old, new = F.col("old"), F.col("new")
+    counts = {"both_correct": old & new, "published_only": old & ~new, "candidate_only": ~old & new, "neither": ~old & ~new}
+    found = {r["source"]: r for r in both.groupBy("source").agg(F.count("*").alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()]).collect()}
+    report = [(s, *(found[s][n] if s in found else 0 for n in ("rows", *counts))) for s in sources]
+    better = sum(r[4] for r in report) >= sum(r[3] for r in report)
+    if better:
+        ms.publish_model(spark, candidate, root)
+    columns = ", ".join(f"{n} long" for n in ("rows", *counts))
+    return spark.createDataFrame([(*r, better) for r in report], f"source string, {columns}, publish boolean")

@@ -2,7 +2,7 @@
 
 Every edge of the graph is a run of ``max_words`` words and leads from its first words to its
 last ones; its weight is how often it occurs. Only these longest runs are counted in the
-texts. The count of a shorter run is the weight that flows out of it, and how often a piece
+texts; rare ones are cut short before. The count of a shorter run is the weight that flows out of it, and how often a piece
 of text ends with it. Edges that always follow each other are joined into paths. Joined
 nodes are part of a longer phrase that is just as frequent, so they are no phrases
 themselves.
@@ -10,19 +10,30 @@ themselves.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postguard.session import shared_dir, work_dir
 
-#: A word: anything but blanks, and the signs and line breaks that no phrase goes across.
-WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]++"
 #: Scores are the share of its parts' chances that a phrase makes up, in millionths.
 SCALE = 1_000_000
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Signs and line breaks that no phrase goes across become line feeds, and tabs blanks.
+_SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
+#: Bytes of text that a task counts at a time.
+TEXT_BYTES = 4 << 20
+#: Bits of the filter of frequent hashes, 16 MB. With a fuller filter, more rare runs are counted in vain.
+FILTER_BITS = 1 << 27
+_PART_BYTES = 4096
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Groups that the phrases of a language are ranked in before the best of all are.
 _GROUPS = 16
 
@@ -32,14 +43,24 @@ def run_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> Data
 
     ``docs`` has ``lang`` and ``text``. Runs are joined with blanks. A row of size 0 for each
     language has the number of all words.
+
+    Most runs are rare, and would fill the shuffle. So all runs are first counted by a hash. One whose hash is too
+    rare can't be frequent, and is cut short until it may be. What is left is counted exactly, by its words.
     """
-    blanks = F.regexp_replace(F.translate("text", _UPPER + "\t", _LOWER + " "), " {2,}", " ")
-    # From each word on, the longest run; shorter ones stand at the end of a piece.
-    longest = F.regexp_extract_all(blanks, F.lit(rf"(?=({WORD}(?: {WORD}){{0,{max_words - 1}}}+)){WORD}"), F.lit(1))
-    runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(longest).alias("run"))
-    path = work_dir(docs.sparkSession, "longest-runs")
-    runs.groupBy("lang", "run").agg(F.count("*").alias("n")).write.parquet(path)
-    longest = docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    hashed = texts.mapInArrow(lambda batches: _hashed_runs(batches, max_words), "hash long, n long")
+    often = hashed.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    spot = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1  # bitmaps count from 1
+    marks = often.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    seen = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in marks.collect():  # at most as many parts of 4 KB as the filter has, whatever the corpus
+        seen[(row["part"] - 1) * _PART_BYTES:][:_PART_BYTES] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(seen)
+    runs = texts.mapInArrow(lambda batches: _frequent_runs(batches, max_words, shared.value), "lang string, run string, n long")
+    path = work_dir(spark, "longest-runs")
+    runs.groupBy("lang", "run").agg(F.sum("n").alias("n")).write.parquet(path)
+    longest = spark.read.parquet(path)
     found = [longest.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("run"), F.lit(0).alias("size"), "n")]
     for size in range(1, max_words + 1):
         # What flows out of a node, and what ends there.
@@ -48,6 +69,79 @@ def run_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> Data
     return reduce(DataFrame.union, found)
 
 
+@dataclass
+class _Sequence:
+    """The words of some texts of one language, end to end, as numbers; 0 stands between pieces."""
+
+    lang: str
+    ids: np.ndarray
+    words: list[bytes]
+
+    def hashes(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from two words on: where runs of it begin, and their hashes."""
+        own = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)[self.ids]
+        whole, total = self.ids != 0, own ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
+        for size in range(2, max_words + 1):
+            whole = whole[:-1] & (self.ids[size - 1:] != 0)
+            total = (total[:-1] * _MIX) ^ (total[:-1] >> np.uint64(29)) ^ own[size - 1:]
+            yield size, np.flatnonzero(whole), (total * _MIX)[whole]
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sequence]:
+    """Texts as sequences of a few megabytes each. Longer texts are cut where a piece ends."""
+    held: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            data, at = (text.as_py() or "").encode().lower().translate(_SIGNS), 0
+            while at <= len(data):
+                end = data.find(b"\n", at + TEXT_BYTES)
+                end = len(data) if end < 0 else end
+                held.setdefault(lang, []).append(data[at:end])
+                sizes[lang] += end - at + 1
+                at = end + 1
+                if sizes[lang] > TEXT_BYTES:
+                    del sizes[lang]
+                    yield _numbered(lang, held.pop(lang))
+    for lang, parts in held.items():
+        yield _numbered(lang, parts)
+
+
+def _numbered(lang: str, parts: list[bytes]) -> _Sequence:
+    found = b"\n".join(parts).replace(b"\n", b" \n ").split(b" ")
+    known = {b"\n": 0, b"": -1}
+    ids = np.fromiter((known.setdefault(w, len(known) - 1) for w in found), np.int64, len(found))
+    return _Sequence(lang, np.append(ids[ids >= 0], 0), [b"\n", *list(known)[2:]])
+
+
+def _hashed_runs(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
+    """How often each hash of a run occurs in a few megabytes of text."""
+    for texts in _sequences(batches):
+        for _, _, hashes in texts.hashes(max_words):
+            values, n = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+
+def _frequent_runs(batches: Iterator[pa.RecordBatch], max_words: int, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From each word on, the longest run that may be frequent, counted in a few megabytes of text."""
+    last = np.uint64(len(seen) * 8 - 1)
+    for texts in _sequences(batches):
+        sizes = (texts.ids != 0).astype(np.int64)
+        for size, starts, hashes in texts.hashes(max_words):
+            spot = hashes & last
+            often = seen[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1
+            sizes[starts[often == 1]] = size
+        starts = np.flatnonzero(sizes)
+        columns = [np.where(sizes[starts] > k, texts.ids[np.minimum(starts + k, len(sizes) - 1)], 0) for k in range(max_words)]
+        order = np.lexsort(columns)
+        sorted_ = np.stack(columns, axis=1)[order]
+        first = np.flatnonzero(np.append(True, (sorted_[1:] != sorted_[:-1]).any(axis=1))) if len(order) else order
+        n = np.diff(np.append(first, len(order)))
+        runs = [b" ".join([texts.words[i] for i in row if i]) for row in sorted_[first].tolist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([texts.lang] * len(runs), pa.string()), pa.array(runs, pa.binary()).cast(pa.string()), pa.array(n)], ["lang", "run", "n"])
+
+
 def _size(run: Column) -> Column:
     return F.length(run) - F.length(F.replace(run, F.lit(" "), F.lit(""))) + 1
 

@@ -58,6 +58,14 @@ def test_phrases_are_those_of_counting_all_runs(spark, max_words, min_count, top
     assert got == plain_phrases(rows, max_words, min_count, top, 50)
 
 
+def test_a_full_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FILTER_BITS", 1 << 15)
+    rows = made_rows(1) + [("en", " ".join(f"w{i % 9000}" for i in range(40_000)))]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = sorted(tuple(r) for r in phrases.find_phrases(docs, 3, 3, 2000).collect())
+    assert got == plain_phrases(rows, 3, 3, 2000, 50)
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     counts = [("", 0, 10**13), ("a", 1, 10**12 + 7), ("b", 1, 10**12 + 9), ("a b", 2, 10**12 + 1)]
     table = spark.createDataFrame([("en", run, size, n) for run, size, n in counts], "lang string, run string, size int, n long")

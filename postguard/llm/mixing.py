@@ -1,18 +1,18 @@
 """Mix sources to target sizes: exact quotas of blocks, dealt out to output shards at random.
 
-The texts of a source, laid end to end, are cut into blocks of words. A source gives as many
-blocks as its target asks for. A tree splits these quotas over the shards: at every node, the
-left half gets a random draw without replacement from the node's blocks. A shuffled numbering
-of each source's blocks then says which of them a shard gets, so no block is drawn twice before
-all are drawn once. Inside a shard, the blocks stand in random order. Everything random depends
-on the seed and the ids alone.
+Texts are cut into blocks of words, and every block gets a random number from its text's id. Sorted by it,
+the blocks of a source are shuffled, and a source gives as many of them as its target asks for. A tree
+splits these quotas over the shards: at every node, the left half gets a random draw without
+replacement from the node's blocks. So each shard's share is a stretch of the shuffled
+blocks, and no block is drawn twice before all are drawn once. To find the ends of these stretches, numbers are
+counted in cells, without moving a text. Inside a shard, the blocks stand in random order. Everything random depends on the seed and
+the ids alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,16 @@ from postguard.session import work_dir
 
 #: What counts as a word: anything between white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words in a block. Sources get at least so many blocks, the whole mix at most so many.
-BLOCK_WORDS, LEAST_BLOCKS, MOST_BLOCKS = 256, 1000, 1 << 28
-#: Parts that the texts of each source are placed in, by id; each is laid end to end by itself.
-BINS = 4096
+#: Words in a block. The end of a text may make a shorter one.
+BLOCK_WORDS = 256
+#: Cells that the blocks of a source are counted in, by the order they are drawn in.
+CELL_BITS = 12
 #: Words in an output shard, about 100 MB of text.
 SHARD_WORDS = 1 << 24
 #: Texts that are cut at a time.
 TEXTS = 500
+#: Turns the order in a shard around for blocks drawn again.
+_TURN = 0x2545F4914F6CDD1D
 _PIECES = "doc_id long, source string, shard int, place long, first_word long, n_words long, text string"
 
 
@@ -40,16 +42,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def part_sizes(docs: DataFrame) -> DataFrame:
-    """Words in each part of each source: ``source``, ``bin``, ``words``. Written once, at most ``BINS`` rows a source."""
-    path = work_dir(docs.sparkSession, "source-parts")
-    docs.groupBy("source", _bin().alias("bin")).agg(F.sum(word_count(F.col("text"))).alias("words")).write.parquet(path)
+def text_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words of each text, written once, so that texts aren't counted again."""
+    path = work_dir(docs.sparkSession, "text-sizes")
+    docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def source_sizes(parts: DataFrame) -> dict[str | None, int]:
+def source_sizes(texts: DataFrame) -> dict[str | None, int]:
     """Words of each source, in code-point order with null last. Sources are few: each needs a weight."""
-    rows = parts.groupBy("source").agg(F.sum("words").alias("words")).collect()
+    rows = texts.groupBy("source").agg(F.sum("size").alias("words")).collect()
     return {r["source"]: r["words"] for r in sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))}
 
 
@@ -83,143 +85,107 @@ def shard_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return dealt
 
 
-def _scrambled(x: np.ndarray, key: np.ndarray | int) -> np.ndarray:
-    """A well-mixed 64-bit hash of unsigned numbers."""
-    x = (x + np.asarray(key, np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+def _keys(seed: int, doc_id: Column, size: Column) -> Column:
+    """A random 64-bit number for each block of a text, from its id alone. Sorted by it, a source's blocks are shuffled."""
+    numbers = F.sequence(F.lit(0), F.ceil(size / BLOCK_WORDS).cast("int") - 1)
+    return F.transform(numbers, lambda i: F.xxhash64(F.lit(seed), doc_id, i))
 
 
-def permuted(block: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """The place of each block when ``size`` blocks are shuffled by ``key``, without a table of them.
+def _cell(key: Column) -> Column:
+    return F.shiftright(key, 64 - CELL_BITS) + (1 << (CELL_BITS - 1))
 
-    A few rounds that swap and mix halves of the bits permute a power of four; numbers
-    that land outside are sent round again.
+
+def _draws(cells: np.ndarray, target: float, repeats: int) -> int:
+    """How many blocks to draw for ``target`` words: all of them some times, and then whole cells.
+
+    ``cells`` has the blocks and words of each cell.
     """
-    half = np.uint64(1) + np.ceil(np.log2(np.maximum(size, 1)) / 2).astype(np.uint64)
-    mask, x = (np.uint64(1) << half) - np.uint64(1), block.astype(np.uint64)
-    out = np.ones(len(x), bool)
-    while out.any():
-        left, right = x[out] >> half[out], x[out] & mask[out]
-        for turn in range(4):
-            left, right = right, left ^ (_scrambled(right, key[out] * 4 + turn) & mask[out])
-        x[out] = left << half[out] | right
-        out = x >= size.astype(np.uint64)
-    return x.astype(np.int64)
-
-
-@dataclass(frozen=True)
-class MixPlan:
-    """What every task needs to know: a few numbers for each source, and its quota for each shard."""
-
-    sources: dict[str | None, int]
-    words: np.ndarray
-    blocks: np.ndarray
-    starts: np.ndarray  # for each source, the first draw of each shard; the last column has the number of draws
-    repeats: int
-    seed: int
-
-    @classmethod
-    def of(cls, sizes: dict[str | None, int], targets: dict[str | None, float], repeats: int, seed: int) -> MixPlan:
-        words, wanted = np.array(list(sizes.values()), np.int64), np.array([targets[s] for s in sizes], float)
-        length = max(BLOCK_WORDS, -(-int(words.sum()) * repeats // MOST_BLOCKS))
-        blocks = np.maximum(words // length, np.minimum(words, LEAST_BLOCKS))
-        quotas = np.minimum(np.rint(wanted * blocks / np.maximum(words, 1)).astype(np.int64), blocks * repeats)
-        shards = max(1, -(-int(wanted.sum()) // SHARD_WORDS))
-        starts = np.hstack([np.zeros((len(words), 1), np.int64), shard_quotas(quotas, shards, seed).cumsum(axis=1)])
-        return cls({s: i for i, s in enumerate(sizes)}, words, blocks, starts.astype(np.int32), repeats, seed)
-
-    @property
-    def shards(self) -> int:
-        return self.starts.shape[1] - 1
-
-    def first_word(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """Where a block begins. A source's blocks are equally long, but that the first ones may have a word more."""
-        short, longer = np.divmod(self.words[source], self.blocks[source])
-        return block * short + np.minimum(block, longer)
-
-    def block_of(self, source: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The block that holds a word."""
-        short, longer = np.divmod(self.words[source], self.blocks[source])
-        edge = longer * (short + 1)
-        return np.where(word < edge, word // (short + 1), longer + (word - edge) // short)
-
-    def draws(self, source: np.ndarray, start: np.ndarray, size: np.ndarray) -> dict[str, np.ndarray]:
-        """The pieces of texts that the mix takes; ``row`` tells the text, ``first`` and ``end`` count its words."""
-        low, high = self.block_of(source, start), self.block_of(source, start + size - 1)
-        row = np.repeat(np.arange(len(start)), high - low + 1)
-        block = np.arange(len(row)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1) + low[row]
-        row, block, again = np.tile(row, self.repeats), np.tile(block, self.repeats), np.repeat(np.arange(self.repeats), len(row))
-        of = source[row]
-        key = (of * self.repeats + again + self.seed * 1_000_003).astype(np.uint64)
-        number = permuted(block, self.blocks[of], key) + again * self.blocks[of]
-        shard = np.zeros(len(row), np.int64)
-        for s in np.unique(of):
-            shard[of == s] = np.searchsorted(self.starts[s], number[of == s], "right") - 1
-        first = np.maximum(self.first_word(of, block) - start[row], 0)
-        end = np.minimum(self.first_word(of, block + 1) - start[row], size[row])
-        place = _scrambled(number.astype(np.uint64), key).view(np.int64)
-        found = {"row": row, "shard": shard, "place": place, "first": first, "end": end}
-        taken = shard < self.shards
-        return {name: values[taken] for name, values in found.items()}
+    blocks, words = cells.sum(axis=0)
+    if not words:
+        return 0
+    rounds = min(int(target // words), repeats)
+    reached = np.append(0, cells[:, 1].cumsum())
+    more = int(np.abs(reached - (target - rounds * words)).argmin()) if rounds < repeats else 0
+    return int(rounds * blocks + cells[:more, 0].sum())
+
+
+def _edges(blocks: DataFrame, cells: dict[str | None, np.ndarray], starts: dict[str | None, np.ndarray], repeats: int) -> dict[str | None, np.ndarray]:
+    """For each source and round, the key at which each shard's share begins.
+
+    Shards get the blocks from one start to the next, counted through all rounds. The cell of a start is known; only
+    the blocks of such cells are sorted to find its key.
+    """
+    wanted, edges = [], {}
+    for source, counts in cells.items():
+        total, upto = int(counts[:, 0].sum()), counts[:, 0].cumsum()
+        edges[source] = np.full((repeats, len(starts[source])), np.iinfo(np.int64).max)
+        for turn in range(repeats):
+            inside = starts[source] - turn * total
+            edges[source][turn, inside <= 0] = np.iinfo(np.int64).min
+            for shard in np.flatnonzero((inside > 0) & (inside < total)).tolist():
+                cell = int(np.searchsorted(upto, inside[shard], "right"))
+                wanted.append((source, cell, int(inside[shard] - upto[cell] + counts[cell, 0]) + 1, turn, shard))
+    table = blocks.sparkSession.createDataFrame(wanted, "of string, at int, rank int, turn int, shard int")
+    some = table.select("of", "at").distinct()
+    ranked = blocks.join(some, blocks["source"].eqNullSafe(some["of"]) & (blocks["cell"] == some["at"])).select(
+        "of", "at", "key", F.row_number().over(Window.partitionBy("of", "at").orderBy("key")).alias("rank")).alias("r")
+    same = F.col("r.of").eqNullSafe(F.col("t.of")) & (F.col("r.at") == F.col("t.at")) & (F.col("r.rank") == F.col("t.rank"))
+    for row in ranked.join(table.alias("t"), same).select("t.of", "turn", "shard", "key").collect():  # one for each source and shard
+        edges[row["of"]][row["turn"], row["shard"]] = row["key"]
+    return edges
 
 
 def write_mix(
-    docs: DataFrame, parts: DataFrame, targets: dict[str | None, float], path: str, repeats: int = 2, seed: int = 0
+    docs: DataFrame, texts: DataFrame, targets: dict[str | None, float], path: str, repeats: int = 2, seed: int = 0
 ) -> None:
     """Write a mix that takes about ``targets`` words of each source, as Parquet under ``path``.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; ``parts`` comes from :func:`part_sizes`. Each row written is a
+    ``docs`` has ``doc_id``, ``source`` and ``text``; ``texts`` comes from :func:`text_sizes`. Each row written is a
     piece of a text: ``doc_id``, ``source``, ``shard``, ``place``, ``first_word``, ``n_words``, ``text``. The rows of a
     shard stand in the order of ``place``; pieces of one text, put together by ``first_word``, give it back as it was.
-    A source misses its target by half a block at most. Texts without words are left out; a null source
-    is a source of its own; repeated rows are texts like any other.
+    A source misses its target by half a block at most while it has few blocks, and by one in 8,192 of its size beyond
+    that. Texts without words are left out; a null source is a source of its own; repeated rows are texts like any other.
     """
-    spark = docs.sparkSession
-    plan = MixPlan.of(source_sizes(parts), targets, repeats, seed)
-    shared = spark.sparkContext.broadcast(plan)
-    before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select(F.col("source").alias("of"), F.col("bin").alias("at"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
+    blocks = texts.where("size > 0").select("source", "size", F.posexplode(_keys(seed, F.col("doc_id"), F.col("size"))).alias("i", "key"))
+    blocks = blocks.select("source", "key", _cell(F.col("key")).cast("int").alias("cell"), F.least(F.lit(BLOCK_WORDS), F.col("size") - F.col("i") * BLOCK_WORDS).alias("words"))
+    cells = {source: np.zeros((1 << CELL_BITS, 2), np.int64) for source in targets}
+    for r in blocks.groupBy("source", "cell").agg(F.count("*").alias("n"), F.sum("words").alias("words")).collect():  # at most 4,096 a source
+        cells[r["source"]][r["cell"]] = r["n"], r["words"]
+    quotas = np.array([_draws(cells[s], targets[s], repeats) for s in targets], np.int64)
+    shards = max(1, -(-int(sum(targets.values())) // SHARD_WORDS))
+    starts = np.hstack([np.zeros((len(quotas), 1), np.int64), shard_quotas(quotas, shards, seed).cumsum(axis=1)])
+    shared = docs.sparkSession.sparkContext.broadcast(_edges(blocks, cells, dict(zip(targets, starts, strict=True)), repeats))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, done = None, 0
         for whole in batches:
             for i in range(0, whole.num_rows, TEXTS):
-                batch = whole.slice(i, TEXTS)
-                source = np.array([shared.value.sources[s] for s in batch["source"].to_pylist()])
-                size, start = np.asarray(batch["size"]), np.asarray(batch["start"]).copy()
-                for k, part in enumerate(zip(source.tolist(), batch["bin"].to_pylist(), strict=True)):
-                    last, done = part, done if part == last else 0
-                    start[k] += done
-                    done += int(size[k])
-                yield _pieces(batch, shared.value.draws(source, start, size))
-
-    texts = docs.select(F.col("doc_id").cast("long"), "source", "text", word_count(F.col("text")).alias("size"), _bin().alias("bin")).where("size > 0")
-    placed = texts.join(starts, texts["source"].eqNullSafe(starts["of"]) & (texts["bin"] == starts["at"])).drop("of", "at")
-    ordered = placed.repartition("source", "bin").sortWithinPartitions("source", "bin", "doc_id", F.xxhash64("text"))
-    pieces = ordered.mapInArrow(run, _PIECES)
-    pieces.repartitionById(plan.shards, "shard").sortWithinPartitions("shard", "place", "doc_id", "first_word").write.parquet(path)
-
-
-def _bin() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(BINS)).cast("int")
-
-
-def _pieces(batch: pa.RecordBatch, drawn: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Cut the drawn pieces out of their texts, with the white space after them."""
-    texts, sizes, marks, cut = batch["text"].to_pylist(), batch["size"].to_pylist(), {}, []
-    for row, first, end in zip(drawn["row"].tolist(), drawn["first"].tolist(), drawn["end"].tolist(), strict=True):
-        text = texts[row]
-        if first == 0 and end == sizes[row]:
-            cut.append(text)
-            continue
-        if row not in marks:
-            marks[row] = [m.start() for m in re.finditer(WORD, text)] + [len(text)]
-            marks[row][0] = 0
-        cut.append(text[marks[row][first]:marks[row][end]])
-    rows = pa.array(drawn["row"])
+                yield _pieces(whole.slice(i, TEXTS), shared.value, shards)
+
+    sized = docs.select(F.col("doc_id").cast("long"), "source", "text", word_count(F.col("text")).alias("size")).where("size > 0")
+    pieces = sized.withColumn("keys", _keys(seed, F.col("doc_id"), F.col("size"))).mapInArrow(run, _PIECES)
+    pieces.repartitionById(shards, "shard").sortWithinPartitions("shard", "place", "doc_id", "first_word").write.option("compression", "zstd").parquet(path)
+
+
+def _pieces(batch: pa.RecordBatch, edges: dict[str | None, np.ndarray], shards: int) -> pa.RecordBatch:
+    """Cut the drawn blocks out of their texts, with the white space after them. Neighbours that meet in a shard stay apart."""
+    rows, shard, place, first, count, cut = [], [], [], [], [], []
+    for row, (source, text, size, keys) in enumerate(zip(*(batch[c].to_pylist() for c in ("source", "text", "size", "keys")), strict=True)):
+        keys, marks = np.array(keys, np.int64), None
+        for turn, starts in enumerate(edges[source]):
+            of = np.searchsorted(starts, keys, "right") - 1
+            for block in np.flatnonzero((of >= 0) & (of < shards)).tolist():
+                low, high = block * BLOCK_WORDS, min((block + 1) * BLOCK_WORDS, size)
+                if marks is None and size > BLOCK_WORDS:
+                    marks = [m.start() for m in re.finditer(WORD, text)] + [len(text)]
+                    marks[0] = 0
+                rows.append(row)
+                shard.append(int(of[block]))
+                place.append(int(keys[block]) ^ _TURN * turn)
+                first.append(low)
+                count.append(high - low)
+                cut.append(text[marks[low]:marks[high]] if marks else text)
+    taken = pa.array(rows, pa.int64())
     columns = [
-        batch["doc_id"].take(rows), batch["source"].take(rows), pa.array(drawn["shard"].astype(np.int32)), pa.array(drawn["place"]),
-        pa.array(drawn["first"]), pa.array(drawn["end"] - drawn["first"]), pa.array(cut, pa.string())]
+        batch["doc_id"].take(taken), batch["source"].take(taken), pa.array(shard, pa.int32()), pa.array(place, pa.int64()),
+        pa.array(first, pa.int64()), pa.array(count, pa.int64()), pa.array(cut, pa.string())]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "shard", "place", "first_word", "n_words", "text"])

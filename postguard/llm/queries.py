@@ -99,16 +99,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write a weighted mix of all sources, and return how many words of each document it took."""
     docs = _table(spark, folder, "documents")
-    parts = mixing.part_sizes(docs)
-    sizes = mixing.source_sizes(parts)
+    texts = mixing.text_sizes(docs)
+    sizes = mixing.source_sizes(texts)
     weights = [MIX_WEIGHTS[i % len(MIX_WEIGHTS)] for i in range(len(sizes))]
     targets = dict(zip(sizes, mixing.target_words(list(sizes.values()), weights, MIX_SHARE * sum(sizes.values())), strict=True))
     path = work_dir(spark, "mix")
-    mixing.write_mix(docs, parts, targets, path)
+    mixing.write_mix(docs, texts, targets, path)
     taken = spark.read.parquet(path).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     sources = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "of string, source_size long, target double")
-    sized = docs.select(F.col("doc_id").cast("long"), "source", mixing.word_count(F.col("text")).alias("size"))
-    found = sized.join(sources, F.col("source").eqNullSafe(F.col("of")), "left").join(taken, "doc_id", "left")
+    found = texts.join(sources, F.col("source").eqNullSafe(F.col("of")), "left").join(taken, "doc_id", "left")
     return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 

@@ -6,7 +6,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from postguard.llm import mixing
 
@@ -26,18 +25,11 @@ def test_quotas_are_dealt_out_whole_and_evenly():
     assert np.ptp(dealt.sum(axis=0)) <= 1
 
 
-@pytest.mark.parametrize("size", [1, 2, 3, 5, 64, 1000])
-def test_shuffled_numbers_are_a_permutation(size):
-    blocks = np.arange(size)
-    got = mixing.permuted(blocks, np.full(size, size), np.full(size, 9, np.uint64))
-    assert sorted(got) == blocks.tolist()
-
-
 def mixed(spark, rows, targets, path):
     docs = spark.createDataFrame([(*row, 7, "x") for row in rows], "doc_id long, source string, text string, size long, bin string").repartition(4)
-    parts = mixing.part_sizes(docs)
-    sizes = mixing.source_sizes(parts)
-    mixing.write_mix(docs, parts, {s: targets[s] * sizes[s] for s in sizes}, path)
+    texts = mixing.text_sizes(docs)
+    sizes = mixing.source_sizes(texts)
+    mixing.write_mix(docs, texts, {s: targets[s] * sizes[s] for s in sizes}, path)
     return spark.read.parquet(path).collect(), sizes
 
 

@@ -29,7 +29,7 @@ SCALE = 1_000_000
 #: Signs and line breaks that no phrase goes across become line feeds, and tabs blanks.
 _SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 #: Bytes of text that a task counts at a time.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 #: Bits of the filter of frequent hashes, 16 MB. With a fuller filter, more rare runs are counted in vain.
 FILTER_BITS = 1 << 27
 _PART_BYTES = 4096
@@ -44,13 +44,13 @@ def run_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> Data
     ``docs`` has ``lang`` and ``text``. Runs are joined with blanks. A row of size 0 for each
     language has the number of all words.
 
-    Most runs are rare, and would fill the shuffle. So all runs are first counted by a hash. One whose hash is too
-    rare can't be frequent, and is cut short until it may be. What is left is counted exactly, by its words.
+    Most runs are rare, and would fill the shuffle. So pairs of neighbouring words are first counted by a hash. No frequent
+    run has a pair whose hash is rare, so runs end before such pairs. What is left is counted exactly, by its words.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    hashed = texts.mapInArrow(lambda batches: _hashed_runs(batches, max_words), "hash long, n long")
-    often = hashed.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    # Tasks have counted their pairs already, so these are shuffled as they are.
+    often = texts.mapInArrow(_hashed_pairs, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     spot = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1  # bitmaps count from 1
     marks = often.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
     seen = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -77,18 +77,16 @@ class _Sequence:
     ids: np.ndarray
     words: list[bytes]
 
-    def hashes(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length from two words on: where runs of it begin, and their hashes."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs of neighbouring words begin, and their hashes."""
         own = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)[self.ids]
-        whole, total = self.ids != 0, own ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
-        for size in range(2, max_words + 1):
-            whole = whole[:-1] & (self.ids[size - 1:] != 0)
-            total = (total[:-1] * _MIX) ^ (total[:-1] >> np.uint64(29)) ^ own[size - 1:]
-            yield size, np.flatnonzero(whole), (total * _MIX)[whole]
+        starts = np.flatnonzero((self.ids[:-1] != 0) & (self.ids[1:] != 0))
+        first = own[starts] ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
+        return starts, (first * _MIX ^ first >> np.uint64(29) ^ own[starts + 1]) * _MIX
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sequence]:
-    """Texts as sequences of a few megabytes each. Longer texts are cut where a piece ends."""
+    """Texts as sequences of about a megabyte each. Longer texts are cut where a piece ends."""
     held: dict[str, list[bytes]] = {}
     sizes: Counter[str] = Counter()
     for batch in batches:
@@ -114,23 +112,25 @@ def _numbered(lang: str, parts: list[bytes]) -> _Sequence:
     return _Sequence(lang, np.append(ids[ids >= 0], 0), [b"\n", *list(known)[2:]])
 
 
-def _hashed_runs(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
-    """How often each hash of a run occurs in a few megabytes of text."""
+def _hashed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each hash of a pair occurs in some text."""
     for texts in _sequences(batches):
-        for _, _, hashes in texts.hashes(max_words):
-            values, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["hash", "n"])
+        values, n = np.unique(texts.pairs()[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
 def _frequent_runs(batches: Iterator[pa.RecordBatch], max_words: int, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """From each word on, the longest run that may be frequent, counted in a few megabytes of text."""
+    """From each word on, the longest run that may be frequent, counted in some text."""
     last = np.uint64(len(seen) * 8 - 1)
     for texts in _sequences(batches):
-        sizes = (texts.ids != 0).astype(np.int64)
-        for size, starts, hashes in texts.hashes(max_words):
-            spot = hashes & last
-            often = seen[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1
-            sizes[starts[often == 1]] = size
+        starts, hashes = texts.pairs()
+        spot = hashes & last
+        often = np.zeros(len(texts.ids), bool)
+        often[starts] = seen[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1
+        sizes, reach = (texts.ids != 0).astype(np.int64), often
+        for size in range(2, max_words + 1):
+            sizes[:len(reach)][reach] = size
+            reach = reach[:-1] & often[size - 1:]
         starts = np.flatnonzero(sizes)
         columns = [np.where(sizes[starts] > k, texts.ids[np.minimum(starts + k, len(sizes) - 1)], 0) for k in range(max_words)]
         order = np.lexsort(columns)

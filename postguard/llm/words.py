@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 #: Letters of scripts that put no blanks between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
+#: A wider range with all of them, which is quicker to look for.
+_MAYBE_UNSPACED = r"[\x{0E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]"
+
 
 def plain_words(text: Column) -> Column:
     """Lower-case words of letters and digits; null and wordless texts give none.
@@ -18,7 +21,7 @@ def plain_words(text: Column) -> Column:
     In scripts without blanks between words, each letter is a word.
     """
     known = F.coalesce(text, F.lit(""))
-    known = F.when(known.rlike(UNSPACED), F.regexp_replace(known, UNSPACED, " $0 ")).otherwise(known)
+    known = F.when(known.rlike(_MAYBE_UNSPACED), F.regexp_replace(known, UNSPACED, " $0 ")).otherwise(known)
     spaced = F.trim(F.regexp_replace(F.lower(known), r"[^\p{L}\p{N}]+", " "))
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 

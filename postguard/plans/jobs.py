@@ -13,6 +13,8 @@ saved model is reused for further jobs on the same folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from postguard.plans.idf_store import IdfStore
 from postguard.session import work_dir
 from postguard.sources import models as ms
 from postguard.sources import tables as tb
-from postguard.streaming.sinks import write_batches
+from postguard.streaming.batch_store import BatchStore
 
 # ---------------------------------------------------------------- inputs
 
@@ -475,15 +477,21 @@ def flag_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
     return me.threshold_report(predict_probabilities(spark, folder))
 
 
+def _compacted(spark: SparkSession, name: str, batches: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A new keyed table: its batches are stored by ``batch_id``, then merged into one row per key."""
+    table = BatchStore(spark, work_dir(spark, name), batches.drop("batch_id").schema, merge=merge)
+    table.write(batches.hint("rebalance", "batch_id"), 0, split_by="batch_id")
+    table.compact()
+    return table.read()
+
+
 def upsert_post_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed verdict table, one current row per post, merged from hourly scoring batches."""
     model = _model(spark, folder)
     verdicts = sc.classify_posts(model, _posts(spark, folder)).withColumn(
         "batch_id", F.floor(F.unix_seconds("arrived_at") / 3600).cast("bigint")
     )
-    table_path = work_dir(spark, "verdict-table")
-    write_batches(sc.batch_verdicts(verdicts), table_path)
-    return sc.verdict_table_view(sc.merged_verdicts(spark.read.parquet(table_path)))
+    return sc.verdict_table_view(_compacted(spark, "verdict-table", sc.batch_verdicts(verdicts), sc.merged_verdicts))
 
 
 # ---------------------------------------------------------------- posts
@@ -533,10 +541,8 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """One current label per post, from a label table that takes in one day of annotations at a time."""
-    path = work_dir(spark, "label-table")
     daily = _annotations(spark, folder).withColumn("batch_id", F.floor(F.unix_seconds("annotated_at") / 86400))
-    write_batches(an.resolve_annotations(daily, "batch_id"), path)
-    return an.label_view(an.merged_labels(spark.read.parquet(path)))
+    return an.label_view(_compacted(spark, "label-table", an.resolve_annotations(daily, "batch_id"), an.merged_labels))
 
 
 def annotation_class_summary(spark: SparkSession, folder: str) -> DataFrame:

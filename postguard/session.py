@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "postguard") -> SparkSession:
     """A session with the settings the jobs expect: UTC, AQE, RocksDB stream state, no UI."""
@@ -18,10 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         # RocksDB keeps stream state off the JVM heap and checkpoints only changes.
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+        .config(STATE_PROVIDER, ROCKSDB)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,10 +1,10 @@
 """Find benchmark items inside documents, also when slightly changed.
 
-Windows as long as an item are cut where a document shares a shingle with it, and wherever
-enough shared shingles follow, in any order; others can't be similar. Each window gets a SimHash fingerprint. Fingerprints
-are cut into one block more than the bits that may differ, so those within the radius
-agree on a block and a join on blocks finds them all. The exact similarity of the
-shingle counts then decides. All of it is DataFrame operations.
+An item can only be in a document that has most of its shingles somewhere. Windows as long as the item
+are cut there, lined up with each shared shingle, and wherever enough of them follow, in any order. Each
+window gets a SimHash fingerprint. Fingerprints are cut into one block more than the bits that may differ,
+so those within the radius agree on a block and a join on item and block finds them all. The exact
+similarity of the shingle counts then decides. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = items.select("item_id", plain_words(F.col("text")).alias("words")).where("item_id is not null")
     short = known.where(F.size("words").between(1, SHINGLE_WORDS - 1))
     known = known.withColumn("hashes", shingle_hashes(F.col("words"), SHINGLE_WORDS)).where("size(hashes) > 0")
-    known.select("item_id", F.size("words").alias("n_words"), "hashes").dropDuplicates().write.parquet(path)
+    known.select("item_id", F.size("words").alias("n_words"), "hashes", F.xxhash64("item_id", "hashes").alias("item_key")).dropDuplicates(["item_key"]).write.parquet(path)
     known = spark.read.parquet(path)
 
     windows = _windows(docs.select("doc_id", "text").where("doc_id is not null"), known)
@@ -71,33 +71,41 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _counted(known: DataFrame) -> DataFrame:
+    """How often each item has each of its shingles, out of how many."""
+    return known.select("item_key", F.size("hashes").alias("size"), F.explode("hashes").alias("hash")).groupBy("item_key", "size", "hash").agg(F.count("*").alias("item_n"))
+
+
 def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Item-sized windows of the documents: lined up by each shared shingle, or full of them.
+    """Windows of the documents that may be similar to an item of their size, and that item.
 
     The most similar window can always start at a shared shingle: moving the start on to
     the next one loses nothing in common. So no other starts are needed.
     """
-    marks = known.select("n_words", F.posexplode("hashes").alias("offset", "hash")).distinct()
-    shared = (
-        docs.select("doc_id", F.posexplode(shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("place", "hash"))
-        .join(_bounded(marks), "hash")
-        .select("doc_id", "n_words", "place", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word"))
-    )
-    path = work_dir(docs.sparkSession, "shared")
-    shared.distinct().write.parquet(path)
-    shared = docs.sparkSession.read.parquet(path)
-    full = shared.groupBy("doc_id", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places")).select(
-        "doc_id", "n_words", F.explode(_full_starts(F.col("places"), F.col("n_words") - SHINGLE_WORDS + 1)).alias("first_word"))
-    path = work_dir(docs.sparkSession, "places")
-    shared.select("doc_id", "n_words", "first_word").union(full).distinct().write.parquet(path)
-    places = docs.sparkSession.read.parquet(path)
-    # Only the few documents that share a shingle are cut into words again.
-    some = docs.join(_bounded(places.select("doc_id").distinct()), "doc_id", "left_semi")
+    spark = docs.sparkSession
+    path = work_dir(spark, "shared")
+    shingles = docs.select("doc_id", F.posexplode(shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("place", "hash"))
+    shingles.join(_bounded(known.select(F.explode("hashes").alias("hash")).distinct()), "hash").distinct().write.parquet(path)
+    shared = spark.read.parquet(path)
+
+    path = work_dir(spark, "pairs")
+    present = shared.select("doc_id", "hash").distinct().join(_counted(known), "hash").groupBy("doc_id", "item_key", "size").agg(F.sum("item_n").alias("present"))
+    present.where(F.col("present") >= F.col("size") * SIMILARITY - 1e-6).select("doc_id", "item_key").write.parquet(path)
+    pairs = spark.read.parquet(path)
+
+    marks = known.select("item_key", "n_words", F.posexplode("hashes").alias("offset", "hash"))
+    here = shared.join(pairs, "doc_id").join(marks, ["item_key", "hash"])
+    lined_up = here.select("doc_id", "item_key", "n_words", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word"))
+    full = here.groupBy("doc_id", "item_key", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places")).select(
+        "doc_id", "item_key", "n_words", F.explode(_full_starts(F.col("places"), F.col("n_words") - SHINGLE_WORDS + 1)).alias("first_word"))
+    places = lined_up.union(full).distinct()
+    # Only the few documents that may hold an item are cut into words again.
+    some = docs.join(_bounded(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
     words = some.select("doc_id", shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS).alias("all"))
     cut = F.slice("all", F.col("first_word") + 1, F.col("n_words") - SHINGLE_WORDS + 1)
     return (
-        words.join(places, "doc_id").select("doc_id", "n_words", "first_word", cut.alias("hashes")).where("size(hashes) > 0")
-        .withColumn("window_id", F.xxhash64("doc_id", "n_words", "first_word", "hashes"))
+        words.join(places, "doc_id").select("doc_id", "item_key", "first_word", cut.alias("hashes")).where("size(hashes) > 0")
+        .withColumn("window_id", F.xxhash64("doc_id", "item_key", "first_word", "hashes"))
         .dropDuplicates(["window_id"])
     )
 
@@ -131,22 +139,20 @@ def _blocks(prints: DataFrame) -> DataFrame:
 
 
 def _within_radius(windows: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of a window and an item of its size whose fingerprints differ in few bits."""
-    left = _blocks(windows.select("window_id", "n_words", fingerprint(F.col("hashes")).alias("print")))
-    right = _blocks(known.select("item_id", "n_words", fingerprint(F.col("hashes")).alias("print"))).withColumnRenamed("print", "item_print")
+    """Windows whose fingerprint differs from their item's in few bits."""
+    left = _blocks(windows.select("window_id", "item_key", fingerprint(F.col("hashes")).alias("print")))
+    right = _blocks(known.select("item_key", fingerprint(F.col("hashes")).alias("print"))).withColumnRenamed("print", "item_print")
     differing = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    return left.join(right, ["n_words", "block", "value"]).where(differing <= RADIUS).select("window_id", "item_id").distinct()
-
-
-def _verified(pairs: DataFrame, windows: DataFrame, known: DataFrame) -> DataFrame:
-    """Keep pairs whose shingle counts are similar enough, and the best window of each."""
-    here = pairs.join(windows.select("window_id", F.explode("hashes").alias("hash")), "window_id").groupBy("window_id", "item_id", "hash").agg(F.count("*").alias("n"))
-    there = known.select("item_id", F.explode("hashes").alias("hash")).groupBy("item_id", "hash").agg(F.count("*").alias("item_n"))
-    common = here.join(there, ["item_id", "hash"]).groupBy("window_id", "item_id").agg(F.sum(F.least("n", "item_n")).alias("common"))
-    sizes = windows.select("window_id", "doc_id", "first_word", F.size("hashes").alias("n"))
-    item_sizes = known.select("item_id", F.size("hashes").alias("item_n"))
-    similar = common.join(sizes, "window_id").join(item_sizes, "item_id").withColumn(
-        "similarity", F.col("common") / (F.col("n") + F.col("item_n") - F.col("common")))
+    return left.join(right, ["item_key", "block", "value"]).where(differing <= RADIUS).select("window_id").distinct()
+
+
+def _verified(near: DataFrame, windows: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep windows whose shingle counts are similar enough to their item's, and the best one of each document and item."""
+    here = windows.join(near, "window_id").withColumn("n", F.size("hashes")).select("window_id", "doc_id", "item_key", "first_word", "n", F.explode("hashes").alias("hash"))
+    here = here.groupBy("window_id", "doc_id", "item_key", "first_word", "n", "hash").agg(F.count("*").alias("times"))
+    common = here.join(_counted(known), ["item_key", "hash"]).groupBy("window_id", "doc_id", "item_key", "first_word", "n", "size").agg(
+        F.sum(F.least("times", "item_n")).alias("common"))
+    similar = common.withColumn("similarity", F.col("common") / (F.col("n") + F.col("size") - F.col("common"))).where(F.col("similarity") >= SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"))).alias("best")
-    return similar.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best).select(
+    return similar.join(known.select("item_key", "item_id"), "item_key").groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.similarity")

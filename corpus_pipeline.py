@@ -1,8 +1,12 @@
 """Turn raw documents into training ids: filter, deduplicate, decontaminate, encode.
 
 Every stage takes the documents that the one before it kept and returns a DataFrame; all
-but the last return the columns of ``documents``. Each result is written and read again,
-so a lost executor costs at most one stage's work.
+but the last return the columns of ``documents``, of which only ``doc_id`` and ``text`` are needed. Each
+result is written and read again, so a lost executor costs at most one stage's work.
+
+Rows that share a ``doc_id`` are one document: they stay or go together. Rows without one are judged for
+quality and repeats only, as nothing can name them as a copy or a leak. Null texts count as empty and stay
+null. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -30,7 +34,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = repeats.without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,9 +116,17 @@ def text_model(
 
 
 def fit_text_model(rows: DataFrame, stop_words: Sequence[str], **settings) -> PipelineModel:
-    """Fit the five-stage model on ``rows`` with columns ``text`` and ``label``."""
-    prepared = rows.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
-    return text_model(stop_words, **settings).fit(prepared)
+    """Fit the five-stage model on ``rows`` with columns ``text`` and ``label``.
+
+    The first two stages need no fitting, so their words are kept while the others read them again and again.
+    """
+    stages = text_model(stop_words, **settings).getStages()
+    words = filtered_words(rows.select("text", "label"), stop_words).select("filtered", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = Pipeline(stages=stages[2:]).fit(words)
+    finally:
+        words.unpersist()
+    return PipelineModel(stages=[*stages[:2], *fitted.stages])
 
 
 def filtered_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:

@@ -49,6 +49,17 @@ def test_model_separates_the_classes(model, rows):
     assert wrong == 0
 
 
+def test_fitting_reads_the_texts_once(spark, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text: str) -> str:
+        read.add(1)
+        return text
+
+    tm.fit_text_model(rows.withColumn("text", F.udf(seen)("text")), STOP, num_features=64, min_doc_freq=1)
+    assert read.value == len(corpus())
+
+
 def test_round_trip_gives_identical_predictions(model, rows, scratch):
     path = ms.save_model(model, f"{scratch}/model")
     ms.save_model(model, path)

@@ -60,6 +60,21 @@ def test_fitting_reads_the_texts_once(spark, rows):
     assert read.value == len(corpus())
 
 
+def test_models_are_scored_together_as_by_themselves(rows):
+    words = tm.filtered_words(rows, STOP)
+    tf = tm.term_hasher(16).transform(words)
+    data = tm.idf_stage(1).fit(tf).transform(tf).select("features", "label")
+    models = [tm.logistic_regression(reg).fit(data) for reg in (0.001, 5.0)]
+    alone = []
+    for model in models:
+        pairs = [(r.prediction, r.label) for r in model.transform(data).collect()]
+        hits, flagged, positives = (sum(f(p, y) for p, y in pairs) for f in (lambda p, y: p * y, lambda p, y: p, lambda p, y: y))
+        wrong = sum(p != y for p, y in pairs) / len(pairs)
+        alone.append({"rmse": wrong ** 0.5, "accuracy": 1 - wrong, "f1": 2 * hits / (flagged + positives)})
+    assert alone[0] != alone[1]
+    assert [*map(pytest.approx, alone)] == tm._fold_scores(models, data)
+
+
 def test_round_trip_gives_identical_predictions(model, rows, scratch):
     path = ms.save_model(model, f"{scratch}/model")
     ms.save_model(model, path)

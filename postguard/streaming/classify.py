@@ -59,7 +59,7 @@ class ModelSource:
         return self.model
 
     def parts(self, posts: DataFrame) -> list[tuple[PipelineModel, DataFrame]]:
-        """The posts of one step with the model that judges them."""
+        """The posts of one step, as ``arrived_at`` and ``text``, with the model that judges them."""
         return [(self.current(), posts)]
 
 
@@ -97,6 +97,7 @@ def classify_stream(
     ``on_step`` is called with the number of each finished step. Returns the number of
     ``windows`` handled and the ``models`` used by each step.
     """
+    posts = posts.select("arrived_at", "text")  # a micro-batch reads all columns of its stream, several times
     run = _run_number(posts.sparkSession, output_path, checkpoint, fresh)
     used: dict[int, str | None] = {}
 

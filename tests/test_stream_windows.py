@@ -102,3 +102,12 @@ def test_replayed_batch_leaves_the_verdict_table_unchanged(spark, scratch):
     once = table()
     write_batches(sc.batch_verdicts(verdicts.where("batch_id = 1")), path)
     assert table() == once and [(r.post_id, r.deliveries) for r in once] == [(1, 2), (2, 1)]
+
+
+def test_only_what_scoring_needs_waits_for_the_next_window(spark, scratch):
+    rows = spark.createDataFrame([("good day", 0.0), ("bad day", 1.0)] * 5, "text string, label double")
+    model = ms.save_model(tm.fit_text_model(rows, ["the"], num_features=50), f"{scratch}/model")
+    land(spark, f"{scratch}/feed", "a", {1: 0, 2: 70, 3: 140})
+    classify_stream(post_stream(spark, f"{scratch}/feed"), ModelSource(spark, model), f"{scratch}/out", f"{scratch}/ck", 1)
+    waiting = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/ck/run=0/waiting")
+    assert waiting.columns == ["arrived_at", "text"] and waiting.count() == 2

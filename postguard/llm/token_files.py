@@ -14,12 +14,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from postguard.llm.huffman import Codebook, code_lengths
 from postguard.session import work_dir
@@ -45,6 +47,9 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Words of ASCII letters need no further cuts, and a byte-level vocabulary spells them as they are, after a "\u0120" for the blank.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = CharDelimiterSplit(" ")
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)  # byte-level tokens have one character for each byte
@@ -53,36 +58,57 @@ class WordEncoder:
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text, followed by ``end``."""
-        cut = [self._cut.split(t) if self._blanks.search(t) else t.split(" ") for t in texts]
-        starts, last = self._ids([words.pop(0) for words in cut]), np.array([end], "<u4").tobytes()
-        new = list(set().union(*cut).difference(self.known))
+        blanks = [self._blanks.search(t) is not None for t in texts]
+        order = np.argsort(blanks, kind="stable").tolist()  # texts that can be cut at every blank come first
+        plain = [texts[i] for i in order[:len(texts) - sum(blanks)]]
+        others = [self._cut.split(texts[i]) for i in order[len(plain):]]
+        cut = pa.concat_arrays([pc.split_pattern(pa.array(plain, pa.string()), " "), pa.array(others, pa.list_(pa.string()))])
+        starts, last = self._ids(pc.list_element(cut, 0).to_pylist()), np.array([end], "<u4").tobytes()
+        # Each different word is looked up once; Arrow then lays the ids of all words out in a row.
+        words = cut.flatten().dictionary_encode()
+        ids = pa.array(self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        row, places = memoryview(ids.buffers()[2]), np.frombuffer(ids.buffers()[1], np.int64)
+        bounds = cut.offsets.to_numpy()
+        found = [b""] * len(texts)
+        for i, first, a, b in zip(order, starts, places[bounds[:-1] + 1].tolist(), places[bounds[1:]].tolist(), strict=True):
+            found[i] = b"".join([first, row[a:b], last])
+        return found
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """The ids of different words that follow a blank, remembering new ones while there is room."""
+        new = [w for w in words if w not in self.known]
         # A comma or full stop after a letter or digit is always cut off, so the word before it will do.
         marked = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[-2:-1].isalnum()}
-        plain = list(set(new).difference(marked).union(set(marked.values()).difference(self.known)))
-        fresh = self._words(plain)
+        fresh = self._words(list(set(new).difference(marked).union(set(marked.values()).difference(self.known))))
         fresh |= {w: (fresh.get(stem) or self.known[stem]) + self.marks[w[-1]] for w, stem in marked.items()}
         if len(self.known) < REMEMBERED_WORDS:
             self.known |= fresh
-            ids = self.known.__getitem__
-        else:
-            ids = (fresh | {w: self.known[w] for w in set().union(*cut).difference(fresh)}).__getitem__
-        return [b"".join([first, *map(ids, words), last]) for first, words in zip(starts, cut, strict=True)]
+            return [self.known[w] for w in words]
+        return [fresh.get(w) or self.known[w] for w in words]
 
     def _words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words that follow a blank. They are encoded as one text, whose ids are cut where words end."""
-        ends_open = [w for w in words if not w or w[-1].isspace()]  # white space would join the next word's blank
-        found = dict(zip(ends_open, self._ids([" " + w for w in ends_open]), strict=True))
-        closed = [w for w in words if w not in found] if found else words
-        for i in range(0, len(closed), WORDS):
-            part = closed[i:i + WORDS]
-            ids = self._ids([" " + " ".join(part)])[0]
+        """The ids of words that follow a blank."""
+        letters = [w for w in words if w.isascii() and w.isalpha()]
+        found = self._joined(letters, self.letters, "\u0120")
+        others = [w for w in words if w not in found]
+        ends_open = [w for w in others if not w or w[-1].isspace()]  # white space would join the next word's blank
+        found |= zip(ends_open, self._ids([" " + w for w in ends_open]), strict=True)
+        return found | self._joined([w for w in others if w not in found], self.tokenizer)
+
+    def _joined(self, words: list[str], tokenizer: Tokenizer, mark: str = "") -> dict[str, bytes]:
+        """Encode many words as one text, each with a blank and ``mark`` before it, and cut its ids where words end."""
+        found = {}
+        for i in range(0, len(words), WORDS):
+            part = words[i:i + WORDS]
+            ids = self._ids([(mark or " ") + f" {mark}".join(part)], tokenizer)[0]
             ends = np.cumsum([len(w.encode()) + 1 for w in part])
             cuts = 4 * (np.searchsorted(np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]), ends) + 1)
             found |= {w: ids[a:b] for w, a, b in zip(part, [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)}
         return found
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        encoded = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
 
 @lru_cache(maxsize=2)

@@ -290,6 +290,33 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+@pytest.mark.parametrize("room", [0, 1000])
+def test_words_are_encoded_as_in_their_texts(monkeypatch, room):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", room)
+    monkeypatch.setattr(token_files, "WORDS", 3)
+    encoder, texts = token_files.WordEncoder(TOKENIZER), [  # made up for the test
+        "", " ", "One  two, three. four", "it's 1,000 caf\u00e9s\u00a0 or\n so", "two three\n\nfour  ", " \u0120one \u0120 two", "\t one,, ,", "<|endoftext|> two"]
+    whole = Tokenizer.from_file(TOKENIZER)
+    whole.encode_special_tokens = True
+    expected = [np.array([*whole.encode(t, add_special_tokens=False).ids, 7], "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts, 7) == expected
+    assert encoder.encode(texts[::-1], 7) == expected[::-1]
+
+
+def test_words_of_letters_are_not_searched_for_cuts(monkeypatch):
+    encoder, searched = token_files.WordEncoder(TOKENIZER), []
+    ids = encoder._ids
+
+    def record(texts, tokenizer=encoder.tokenizer):
+        if tokenizer is encoder.tokenizer:
+            searched.extend(texts)
+        return ids(texts, tokenizer)
+
+    monkeypatch.setattr(encoder, "_ids", record)
+    encoder.encode(["first word word, other-word"], 0)
+    assert searched == ["first", " other-word"]
+
+
 def test_token_files_of_an_empty_table(spark, scratch):
     token_files.write_corpus(made.docs(spark, []), TOKENIZER, f"{scratch}/tokens")
     assert token_files.read_corpus(spark, f"{scratch}/tokens").count() == 0

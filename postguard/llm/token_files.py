@@ -11,10 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,82 +35,114 @@ TEXTS, WORDS = 1000, 4096
 _BLOCKS = "part int, first_id long, doc_ids array<long>, n_ids array<long>, checkpoints array<long>, bits binary"
 
 
+# What the tokenizer's split pattern makes of a character, for those where that is beyond doubt.
+_END, _BLANK, _WHITE, _OTHER, _SIGN, _DIGIT, _LETTER = range(7)
+_SIGNS = "!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~"  # not those that stand inside words
+_LETTERS = ("AZ", "az", "\u00c0\u00d6", "\u00d8\u00f6", "\u00f8\u024f", "\u0391\u03a1", "\u03a3\u03f5", "\u0400\u0481", "\u048a\u052f")
+_WORD = re.compile(f" (?:[{''.join(f'{first}-{last}' for first, last in _LETTERS)}]+|[0-9]+)")
+
+
+def _kinds() -> np.ndarray:
+    """The kind of every character."""
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    kinds[[ord(c) for c in _SIGNS]] = _SIGN
+    kinds[ord("0"):ord("9") + 1] = _DIGIT
+    for first, last in _LETTERS:
+        kinds[ord(first):ord(last) + 1] = _LETTER
+    kinds[[*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _WHITE
+    kinds[ord(" ")] = _BLANK
+    return kinds
+
+
+def _is_cut(before: int, own: int, after: int) -> bool:
+    """Whether the tokenizer always cuts before a character of kind ``own`` that stands between these two."""
+    white = (_BLANK, _WHITE)
+    if before in white:  # the last of several goes by itself, or with the next word if it is a blank
+        return after not in (*white, _END) if own in white else before == _WHITE
+    return own in white or (before != own and _OTHER not in (before, own))
+
+
+_KINDS = _kinds()
+_CUTS = np.array([_is_cut(i >> 6, i >> 3 & 7, i & 7) for i in range(7 << 6)])
+#: The characters that stand for bytes in a byte-level vocabulary. Line ends, which part words here, become blanks.
+_SPELT = np.array([b if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else 0 for b in range(256)], "<u4")
+_SPELT[_SPELT == 0] = 256 + np.arange((_SPELT == 0).sum())
+_SPELT[ord("\n")] = ord(" ")
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering words.
 
-    The tokenizer always cuts before a blank that follows another character, so the ids
-    of the words between such cuts, joined, are the ids of the text.
+    The ids of the pieces between places where the tokenizer always cuts, joined, are the
+    ids of the text.
     """
 
-    _cut, _blanks = re.compile(r"(?<=\S) "), re.compile(r"\s ")
-
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # Words of ASCII letters need no further cuts, and a byte-level vocabulary spells them as they are, after a "\u0120" for the blank.
-        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters = Tokenizer(self.tokenizer.model)  # for words that need no further cuts, already spelt in the vocabulary's characters
         self.letters.pre_tokenizer = CharDelimiterSplit(" ")
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)  # byte-level tokens have one character for each byte
-        self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
+        self.known: dict[str, bytes] = dict(zip(_SIGNS, self._ids(list(_SIGNS)), strict=True))
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text, followed by ``end``."""
-        blanks = [self._blanks.search(t) is not None for t in texts]
-        order = np.argsort(blanks, kind="stable").tolist()  # texts that can be cut at every blank come first
-        plain = [texts[i] for i in order[:len(texts) - sum(blanks)]]
-        others = [self._cut.split(texts[i]) for i in order[len(plain):]]
-        cut = pa.concat_arrays([pc.split_pattern(pa.array(plain, pa.string()), " "), pa.array(others, pa.list_(pa.string()))])
-        starts, last = self._ids(pc.list_element(cut, 0).to_pylist()), np.array([end], "<u4").tobytes()
-        # Each different word is looked up once; Arrow then lays the ids of all words out in a row.
-        words = cut.flatten().dictionary_encode()
-        ids = pa.array(self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
-        row, places = memoryview(ids.buffers()[2]), np.frombuffer(ids.buffers()[1], np.int64)
-        bounds = cut.offsets.to_numpy()
-        found = [b""] * len(texts)
-        for i, first, a, b in zip(order, starts, places[bounds[:-1] + 1].tolist(), places[bounds[1:]].tolist(), strict=True):
-            found[i] = b"".join([first, row[a:b], last])
-        return found
-
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        """The ids of different words that follow a blank, remembering new ones while there is room."""
-        new = [w for w in words if w not in self.known]
-        # A comma or full stop after a letter or digit is always cut off, so the word before it will do.
-        marked = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[-2:-1].isalnum()}
-        fresh = self._words(list(set(new).difference(marked).union(set(marked.values()).difference(self.known))))
-        fresh |= {w: (fresh.get(stem) or self.known[stem]) + self.marks[w[-1]] for w, stem in marked.items()}
+        bounds = np.cumsum([0, *map(len, texts)])
+        pieces, firsts = _pieces("".join(texts), bounds)
+        # Each different piece is looked up once; Arrow then lays the ids of all pieces out in a row.
+        pieces = pieces.dictionary_encode()
+        ids = pa.array(self._lookup(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pieces.indices)
+        row, last = memoryview(ids.buffers()[2] or b""), np.array([end], "<u4").tobytes()
+        places = np.frombuffer(ids.buffers()[1], np.int64)[firsts].tolist() if len(ids) else [0] * len(bounds)
+        return [b"".join([row[a:b], last]) for a, b in pairwise(places)]
+
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces, remembering new ones while there is room."""
+        found = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        fresh = self._encode([pieces[i] for i in new])
+        for i in new:
+            found[i] = fresh[pieces[i]]
         if len(self.known) < REMEMBERED_WORDS:
             self.known |= fresh
-            return [self.known[w] for w in words]
-        return [fresh.get(w) or self.known[w] for w in words]
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words that follow a blank."""
-        letters = [w for w in words if w.isascii() and w.isalpha()]
-        found = self._joined(letters, self.letters, "\u0120")
-        others = [w for w in words if w not in found]
-        ends_open = [w for w in others if not w or w[-1].isspace()]  # white space would join the next word's blank
-        found |= zip(ends_open, self._ids([" " + w for w in ends_open]), strict=True)
-        return found | self._joined([w for w in others if w not in found], self.tokenizer)
-
-    def _joined(self, words: list[str], tokenizer: Tokenizer, mark: str = "") -> dict[str, bytes]:
-        """Encode many words as one text, each with a blank and ``mark`` before it, and cut its ids where words end."""
+        return found
+
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of different pieces. Words that follow a blank are encoded many at a time, as one text, whose ids are cut where words end."""
+        words = [p for p in pieces if _WORD.fullmatch(p)]
         found = {}
         for i in range(0, len(words), WORDS):
             part = words[i:i + WORDS]
-            ids = self._ids([(mark or " ") + f" {mark}".join(part)], tokenizer)[0]
-            ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            data = np.frombuffer("\n".join([*part, ""]).encode(), np.uint8)
+            ids = self._ids([_SPELT[data[:-1]].tobytes().decode("utf-32-le")], self.letters)[0]
+            ends = np.flatnonzero(data == ord("\n")) - np.arange(len(part))
             cuts = 4 * (np.searchsorted(np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]), ends) + 1)
-            found |= {w: ids[a:b] for w, a, b in zip(part, [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)}
-        return found
+            found |= {w: ids[a:b] for w, (a, b) in zip(part, pairwise([0, *cuts.tolist()]), strict=True)}
+        others = [p for p in pieces if p not in found]
+        return found | dict(zip(others, self._ids(others), strict=True))
 
     def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
         encoded = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
 
+def _pieces(text: str, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut joined texts where the tokenizer always does; also returns the first piece of each text, and the number of pieces."""
+    kinds, data = _KINDS[np.frombuffer(text.encode("utf-32-le"), "<u4")], text.encode()
+    after = np.append(kinds[1:], np.uint8(_END))
+    after[bounds[1:][bounds[1:] > 0] - 1] = _END
+    cut = np.ones(len(kinds) + 1, bool)
+    cut[1:-1] = _CUTS[(kinds[:-1].astype(np.uint16) << 6) | (kinds[1:] << 3) | after[1:]]
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    firsts = np.searchsorted(cuts, bounds)
+    if len(data) > len(kinds):  # from characters to bytes
+        cuts = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))[cuts]
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]), firsts
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)

@@ -317,6 +317,24 @@ def test_words_of_letters_are_not_searched_for_cuts(monkeypatch):
     assert searched == ["first", " other-word"]
 
 
+def test_signs_beside_words_make_no_new_words():
+    encoder = token_files.WordEncoder(TOKENIZER)
+    encoder.encode(["a word\nword"], 0)
+    known = set(encoder.known)
+    encoder.encode(["a word; word!\nword\nword? word"], 0)
+    assert set(encoder.known) == known
+
+
+def test_texts_are_cut_only_where_the_tokenizer_cuts():
+    draw, signs = random.Random(6), [  # made up for the test
+        *"   \n\n\t\r\x1c\x85\xa0\u2003\u3000\u200b'-.,!_s t9\u00b2\u0663A\u00e9\u00d7\u0250\u03a9\u0416\u4e2d\u0301\U0001f600", "'re", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(5000)]
+    whole = Tokenizer.from_file(TOKENIZER)
+    whole.encode_special_tokens = True
+    expected = [np.array([*e.ids, 7], "<u4").tobytes() for e in whole.encode_batch_fast(texts, add_special_tokens=False)]
+    assert token_files.WordEncoder(TOKENIZER).encode(texts, 7) == expected
+
+
 def test_token_files_of_an_empty_table(spark, scratch):
     token_files.write_corpus(made.docs(spark, []), TOKENIZER, f"{scratch}/tokens")
     assert token_files.read_corpus(spark, f"{scratch}/tokens").count() == 0

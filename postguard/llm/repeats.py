@@ -25,9 +25,11 @@ LENGTH = 100
 GRAM = 32
 #: Suffix arrays are built over about this many bytes at a time.
 CHUNK_BYTES = 1 << 18
+#: Windows are looked at in groups of this many to see whether they may be shared.
+STRIDE = 8
 #: Anchors with more differing runs than this have their windows settled one by one.
 HOT_RUNS = 4000
-_SEPARATOR = b"\xff"  # never part of UTF-8
+_SEPARATOR = 0xFF  # never part of UTF-8
 _OCCURRENCE = "anchor long, content long, doc_key long, spot long"
 #: A spot holds a run's first byte, its number of windows, where its anchor is, and a mark of the text.
 _WINDOWS, _ANCHOR, _TEXT = 25, 18, 0
@@ -271,45 +273,57 @@ def _compare_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _may_share(bucket: list[tuple]) -> list[tuple]:
-    """Runs that agree with another one on what all windows in one half of the bucket contain.
+    """The part of each run whose windows may stand in another run too.
 
-    A window reaches at least ``side`` bytes to the left of the anchor, or else more than
-    that to the right of it; runs that agree on neither stretch share no window.
+    Windows that reach ``reach`` to ``reach + STRIDE - 1`` bytes to the left of the anchor
+    all contain one stretch around it; if no other run has that stretch, none of them is shared.
     """
-    side = (LENGTH - GRAM) // 2
     seen: dict[tuple, int] = {}
     stretches = []
     for _, _, spot, passage in bucket:
-        at = (spot >> _ANCHOR) & 127
-        own = []
-        if at >= side:
-            own.append((0, passage[at - side:at + GRAM]))
-        if len(passage) - at - GRAM >= side:
-            own.append((1, passage[at:at + GRAM + side]))
+        at, windows = (spot >> _ANCHOR) & 127, (spot >> _WINDOWS) & 127
+        first = max(at - windows + 1, 0) // STRIDE * STRIDE
+        own = [(reach, passage[at - reach:at - reach + LENGTH - STRIDE + 1]) for reach in range(first, at + 1, STRIDE)]
         stretches.append(own)
         for s in own:
             seen[s] = seen.get(s, 0) + 1
-    return [row for row, own in zip(bucket, stretches, strict=True) if any(seen[s] > 1 for s in own)]
+    kept = []
+    for (anchor, key, spot, passage), own in zip(bucket, stretches, strict=True):
+        shared = [s[0] for s in own if seen[s] > 1]
+        if shared:
+            at, windows = (spot >> _ANCHOR) & 127, (spot >> _WINDOWS) & 127
+            start, end = max(at - shared[-1] - STRIDE + 1, 0), min(at - shared[0] + 1, windows)
+            spot = ((spot >> 32) + start) << 32 | (end - start) << _WINDOWS | (at - start) << _ANCHOR | spot & ((1 << _ANCHOR) - 1)
+            kept.append((anchor, key, spot, passage[start:end + LENGTH - 1]))
+    return kept
 
 
 def repeated_windows(runs: list[tuple]) -> pa.RecordBatch:
     """Windows of these runs (anchor, doc_key, spot, bytes) that also start earlier in another one."""
     found: list[tuple[int, int]] = []
-    text = _SEPARATOR.join(r[3] for r in runs)
+    text: list[int] = []
     owner, offset = [], []
-    for k, run in enumerate(runs):
-        windows = len(run[3]) - LENGTH + 1
-        owner += [k] * windows + [-1] * LENGTH
-        offset += [*range(windows), *[0] * LENGTH]
+    grams: dict[bytes, int] = {}
+    for k, (_, _, spot, passage) in enumerate(runs):
+        # All windows contain the whole anchor, so one symbol can stand for it.
+        at, windows = (spot >> _ANCHOR) & 127, len(passage) - LENGTH + 1
+        text += passage[:at]
+        text.append(grams.setdefault(passage[at:at + GRAM], _SEPARATOR + 1 + len(grams)))
+        text += passage[at + GRAM:]
+        text.append(_SEPARATOR)
+        owner += [k] * windows + [-1] * (LENGTH - GRAM + 1)
+        offset += [*range(windows), *[0] * (LENGTH - GRAM + 1)]
     window, same = None, []
     for at in suffix_array(text) if runs else []:
-        if owner[at] < 0:
+        k = owner[at]
+        if k < 0:
             continue
-        own = text[at:at + LENGTH]
+        own = runs[k][3][offset[at]:offset[at] + LENGTH]
         if own != window:
-            found += _all_but_first(same, runs)
+            if len(same) > 1:
+                found += _all_but_first(same, runs)
             window, same = own, []
-        same.append((owner[at], offset[at]))
+        same.append((k, offset[at]))
     found += _all_but_first(same, runs)
     keys, spots = zip(*found, strict=True) if found else ([], [])
     return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(spots, pa.int64())], ["doc_key", "spot"])

@@ -83,6 +83,17 @@ def test_repeats_are_cut_as_by_comparing_all_windows(spark, monkeypatch, hot_run
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == without_repeats(rows)
 
 
+def test_only_windows_that_may_repeat_are_sorted():
+    draw = random.Random(7)
+    core = bytes(draw.choices(range(97, 123), k=100))
+    spot = 31 << 25 | 50 << 18  # 31 windows from byte 0 on, with the anchor at byte 50
+    runs = [(1, key, spot, c * 20 + core + c * 10) for key, c in enumerate([b"-", b"+", b"*"])]
+    runs[2] = (1, 2, spot, runs[2][3][:45] + b"*" + runs[2][3][46:])  # shares no window
+    kept = repeats._may_share(runs)
+    assert [r[1] for r in kept] == [0, 1] and all(core in r[3] and len(r[3]) < 100 + repeats.STRIDE for r in kept)
+    assert repeats.repeated_windows(kept).to_pylist() == [{"doc_key": 1, "spot": 20 << 32 | 1 << 25}]
+
+
 def test_repeats_in_odd_rows(spark):
     rows = [*made.ODD, (10, "Ab " * 4000)]
     got = {(r.doc_id, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(made.docs(spark, rows)).collect()}
